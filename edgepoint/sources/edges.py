@@ -23,6 +23,7 @@ from edgepoint.functions.columns import (
     int64_or_null,
     space_tokens,
     strip_trailing_commas,
+    trim_space,
 )
 
 
@@ -91,7 +92,7 @@ def line_follow_keys(lines: DataFrame, value_col: str = "value") -> DataFrame:
     unsigned ASCII digits that fit in 64 bits.  The first field is not checked.
     """
     fields = comma_fields(strip_trailing_commas(F.col(value_col)))
-    second = F.trim(fields.getItem(1), " \t\r\n\u000b\f")
+    second = trim_space(fields.getItem(1), r"\s")
     key = F.when(F.size(fields) == 2, int64_or_null(second, UNSIGNED_INT))
     return lines.select(key.alias("user_id"))
 
