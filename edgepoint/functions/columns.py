@@ -9,21 +9,23 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Patterns end in \z, the very end of the text: Java's $ would also match before a
+# final line break, accepting values such as "12\r".
 # White space that separates records on a line: space, tab, CR and LF only.
 LINE_SPACE = "[ \t\r\n]"
 # A signed decimal integer as written in edge files: ASCII digits, optional leading minus.
-SIGNED_INT = "^-?[0-9]+$"
+SIGNED_INT = r"^-?[0-9]+\z"
 # A plain unsigned decimal integer.
-UNSIGNED_INT = "^[0-9]+$"
+UNSIGNED_INT = r"^[0-9]+\z"
 # A decimal number with optional sign, fraction and exponent (the strict point parser).
-DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # A plain decimal without exponent (the lenient point parser).
-PLAIN_DECIMAL = r"^[-+]?([0-9]*\.[0-9]+|[0-9]+)$"
+PLAIN_DECIMAL = r"^[-+]?([0-9]*\.[0-9]+|[0-9]+)\z"
 
 
 def trim_space(col: Column, chars: str = LINE_SPACE) -> Column:
     """Remove leading and trailing runs of the given white-space class."""
-    return F.regexp_replace(col, f"^{chars}+|{chars}+$", "")
+    return F.regexp_replace(col, f"^{chars}+|{chars}+\\z", "")
 
 
 def space_tokens(col: Column) -> Column:
@@ -32,7 +34,7 @@ def space_tokens(col: Column) -> Column:
 
 
 def strip_trailing_commas(col: Column) -> Column:
-    return F.regexp_replace(col, ",+$", "")
+    return F.regexp_replace(col, r",+\z", "")
 
 
 def comma_fields(col: Column) -> Column:

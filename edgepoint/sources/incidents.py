@@ -49,7 +49,7 @@ def split_records(lines: DataFrame, id_col: str = "line_id", value_col: str = "v
         "raw_fields",
         lambda f: F.when(
             f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
-            F.regexp_replace(F.regexp_replace(F.substring(f, 2, 1_000_000_000), '"$', ""), '""', '"'),
+            F.regexp_replace(F.regexp_replace(F.substring(f, 2, 1_000_000_000), r'"\z', ""), '""', '"'),
         ).otherwise(f),
     )
     return raw.select("line_id", "value", unquoted.alias("fields"))

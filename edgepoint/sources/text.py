@@ -67,8 +67,8 @@ def read_delimited(spark: SparkSession, path: str, schema: str, sep: str = ",")
 def read_tuples(spark: SparkSession, path: str) -> DataFrame:
     """(key, value) from '(key,value)' lines; ``MISSING_KEY_TEXT`` reads as null."""
     text = spark.read.text(path)
-    inner = F.regexp_extract("value", r"^\((.*),([^,]*)\)$", 1)
-    count = F.regexp_extract("value", r"^\((.*),([^,]*)\)$", 2)
+    inner = F.regexp_extract("value", r"^\((.*),([^,]*)\)\z", 1)
+    count = F.regexp_extract("value", r"^\((.*),([^,]*)\)\z", 2)
     return text.select(
         F.when(inner == MISSING_KEY_TEXT, F.lit(None)).otherwise(inner.try_cast("bigint")).alias("key"),
         count.try_cast("bigint").alias("value"),
