@@ -43,7 +43,7 @@ def directed_cycles(weights: DataFrame) -> DataFrame:
     counts w_xy, w_yz, w_zx.
     """
     support = weights.where(F.col("src") != F.col("dst"))
-    deg = node_order(support)
+    deg = node_order(support).cache()
     with_src = lookup_join(support, deg.select(F.col("node").alias("src"), F.col("deg").alias("dsrc")), "src")
     ordered = lookup_join(with_src, deg.select(F.col("node").alias("dst"), F.col("deg").alias("ddst")), "dst")
     src_first = (F.col("dsrc") < F.col("ddst")) | ((F.col("dsrc") == F.col("ddst")) & (F.col("src") < F.col("dst")))

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edgepoint.sources.tables import spread_splits
+
 # How a missing key is printed in '(key,value)' tuple lines.
 MISSING_KEY_TEXT = "None"
 
@@ -21,7 +23,7 @@ def read_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     split, which is stable for a fixed set of files.
     """
     if fmt == "parquet":
-        return spark.read.parquet(path).select("line_id", "value")
+        return spread_splits(spark.read.parquet(path).select("line_id", "value"))
     raw = spark.read.text(path).select(
         (F.abs(F.xxhash64(F.input_file_name())) * F.lit(1 << 20)
          + F.monotonically_increasing_id()).alias("line_id"),
