@@ -36,7 +36,33 @@ def node_order(support: DataFrame) -> DataFrame:
     return ends.groupBy("node").agg(F.count(F.lit(1)).alias("deg"))
 
 
-def directed_cycles(weights: DataFrame) -> DataFrame:
+# Wedges one anchor may produce in a single task before its wedges are split by salt.
+WEDGES_PER_TASK = 5_000_000
+
+
+def _split_heavy_anchors(out_hi: DataFrame, in_hi: DataFrame, wedges_per_task: int):
+    """Salt the wedge join so that no anchor emits more than ``wedges_per_task`` wedges in one task.
+
+    An anchor x pairs |out(x)| higher-ordered successors with |in(x)| predecessors.
+    Anchors above the budget get s = ceil(|out| * |in| / budget) salts: successors
+    are spread over the salts by hash and predecessors are copied to each, so the
+    wedges of x are produced by s tasks.  Only those heavy anchors form the salt
+    table, which is broadcast after its size is checked.
+    """
+    loads = out_hi.groupBy("x").agg(F.count(F.lit(1)).alias("n_out")).join(
+        in_hi.groupBy("x").agg(F.count(F.lit(1)).alias("n_in")), "x")
+    load = F.col("n_out") * F.col("n_in")
+    heavy = loads.where(load > F.lit(wedges_per_task)).select(
+        "x", F.least(F.col("n_out"), F.ceil(load / F.lit(wedges_per_task))).cast("int").alias("salts")).cache()
+    salts = F.coalesce(F.col("salts"), F.lit(1))
+    out_s = lookup_join(out_hi, heavy, "x", "left").select(
+        "x", "y", "w_xy", F.pmod(F.xxhash64("y"), salts).cast("int").alias("salt"))
+    in_s = lookup_join(in_hi, heavy, "x", "left").select(
+        "x", "z", "w_zx", F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt"))
+    return out_s.join(in_s, ["x", "salt"]).drop("salt")
+
+
+def directed_cycles(weights: DataFrame, wedges_per_task: int = WEDGES_PER_TASK) -> DataFrame:
     """One row per directed 3-cycle of the support graph, anchored at its lowest-ordered node.
 
     ``weights`` is (src, dst, w).  Output: x, y, z (x -> y -> z -> x) and the repeat
@@ -49,7 +75,7 @@ def directed_cycles(weights: DataFrame) -> DataFrame:
     src_first = (F.col("dsrc") < F.col("ddst")) | ((F.col("dsrc") == F.col("ddst")) & (F.col("src") < F.col("dst")))
     out_hi = ordered.where(src_first).select(F.col("src").alias("x"), F.col("dst").alias("y"), F.col("w").alias("w_xy"))
     in_hi = ordered.where(~src_first).select(F.col("dst").alias("x"), F.col("src").alias("z"), F.col("w").alias("w_zx"))
-    wedges = out_hi.join(in_hi, "x").where(F.col("y") != F.col("z"))
+    wedges = _split_heavy_anchors(out_hi, in_hi, wedges_per_task).where(F.col("y") != F.col("z"))
     closing = support.select(F.col("src").alias("y"), F.col("dst").alias("z"), F.col("w").alias("w_yz"))
     return wedges.join(closing, ["y", "z"]).select("x", "y", "z", "w_xy", "w_yz", "w_zx")
 

@@ -89,3 +89,17 @@ def test_colour_sampling_with_one_colour_is_exact(spark):
     pairs = CYCLE + [(b, a) for a, b in CYCLE]
     row = colour_sampled_triangles(edges_df(spark, pairs), colours=1).first()
     assert row.triangles_est == 2 and row.sampled_triangles == 2
+
+
+def test_salted_wedges_give_the_same_cycles(spark):
+    from edgepoint.operators.graph import edge_weights, simple_edges
+    from edgepoint.operators.triangles import directed_cycles
+
+    import random
+
+    rng = random.Random(11)
+    pairs = [(rng.randrange(12), rng.randrange(12)) for _ in range(150)]
+    w = edge_weights(simple_edges(edges_df(spark, pairs)))
+    plain = sorted(tuple(r) for r in directed_cycles(w).collect())
+    salted = sorted(tuple(r) for r in directed_cycles(w, wedges_per_task=1).collect())
+    assert plain == salted and len(plain) > 0
