@@ -21,8 +21,10 @@ def simple_edges(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
 
 
-def max_filter(edges: DataFrame, max_id: int) -> DataFrame:
-    """Induced subgraph on ids <= max_id (inclusive); duplicates stay.  Pushed into the scan."""
+def max_filter(edges: DataFrame, max_id: int | None) -> DataFrame:
+    """Induced subgraph on ids <= max_id (inclusive), all edges for None; duplicates stay."""
+    if max_id is None:
+        return edges
     return edges.where((F.col("src") <= F.lit(max_id)) & (F.col("dst") <= F.lit(max_id)))
 
 

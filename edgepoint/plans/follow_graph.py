@@ -22,7 +22,7 @@ from edgepoint.sources import edges as edge_src
 from edgepoint.sources.tables import read_table
 from edgepoint.sources.text import read_delimited, read_lines, read_tuples, write_delimited, write_tuples
 
-# Id cap of the reduce-side triangle job and of the filtering job.
+# Id cap of the named reduce-side triangle and filtering results; the run_* jobs have no cap unless told.
 DEFAULT_MAX_ID = 1000
 
 
@@ -70,12 +70,12 @@ def follow_lines_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- filtering and counting jobs -----------------------------------------------------------
 
 
-def run_max_filter(spark: SparkSession, input_path: str, output_path: str, max_id: int = DEFAULT_MAX_ID,
+def run_max_filter(spark: SparkSession, input_path: str, output_path: str, max_id: int | None = None,
                    fmt: str = "parquet") -> DataFrame:
-    """Keep edges with both ids <= max_id and write them as 'src,dst' lines; return them read back."""
+    """Write the edges as 'src,dst' lines and return them read back; with ``max_id``, only those with both ids up to it."""
     edges = edge_src.parse_edges(read_lines(spark, input_path, fmt))
     write_delimited(graph.max_filter(edges, max_id).select("src", "dst"), output_path)
-    return edge_src.parse_edges(read_lines(spark, output_path, "text")).select("src", "dst")
+    return read_delimited(spark, output_path, "src bigint, dst bigint")
 
 
 def max_filter_job(spark: SparkSession, data_dir: str, max_id: int = DEFAULT_MAX_ID) -> DataFrame:

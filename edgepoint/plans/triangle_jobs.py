@@ -23,7 +23,7 @@ WALKS_MAX_ID = 20000
 SAMPLE_COLOURS = 4
 
 
-def run_two_hop_paths(edges: DataFrame, output_path: str, max_id: int = DEFAULT_MAX_ID) -> DataFrame:
+def run_two_hop_paths(edges: DataFrame, output_path: str, max_id: int | None = None) -> DataFrame:
     """Write the x != z two-hop paths of the capped graph as 'x,y,z' lines; return them read back."""
     spark = edges.sparkSession
     write_delimited(tri.two_hop_paths(max_filter(edges, max_id)), output_path)
@@ -35,7 +35,7 @@ def two_hop_paths(spark: SparkSession, data_dir: str, max_id: int = DEFAULT_MAX_
     return run_two_hop_paths(follow_edges(spark, data_dir), fresh_dir(spark, "two-hop-paths"), max_id)
 
 
-def run_rotation_job(edges: DataFrame, work_dir: str, max_id: int = DEFAULT_MAX_ID) -> DataFrame:
+def run_rotation_job(edges: DataFrame, work_dir: str, max_id: int | None = None) -> DataFrame:
     """Cap, write edges, write and re-read paths, then count triangles by rotation keys.
 
     Returns one row: edges, paths, triangles.

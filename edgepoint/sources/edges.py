@@ -77,12 +77,9 @@ def parse_edges_strict(lines: DataFrame, id_col: str = "line_id", value_col: str
     bad = src.isNull() | dst.isNull()
     failure = F.raise_error(F.concat(F.lit("malformed follow record at line_id "), F.col("line_id").cast("string"),
                                      F.lit(": "), F.col("token")))
-    return exploded.select(
-        "line_id",
-        (F.col("pos") + 1).cast("int").alias("token_no"),
-        F.when(bad, failure).otherwise(src).cast("bigint").alias("src"),
-        dst.alias("dst"),
-    )
+    # The check is a filter, so it also runs when only some columns, or none, are asked for.
+    return exploded.where(F.when(bad, failure.cast("boolean")).otherwise(F.lit(True))).select(
+        "line_id", (F.col("pos") + 1).cast("int").alias("token_no"), src.alias("src"), dst.alias("dst"))
 
 
 def line_follow_keys(lines: DataFrame, value_col: str = "value") -> DataFrame:

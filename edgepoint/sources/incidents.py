@@ -25,8 +25,8 @@ RECORD_COLUMNS = (
     "line_id", "incident_id", "case_number", "occurred_at", "block", "primary_type", "description",
     "location_description", "arrest", "domestic", "district", "latitude", "longitude",
 )
-# A comma followed by an even number of double quotes up to the end of the line.
-_COMMA_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Stands for the commas between fields while a line is split; a control character that text exports lack.
+_FIELD_END = "\u0001"
 
 
 def _text(field):
@@ -38,12 +38,20 @@ def _flag(field):
     return F.when(lowered == "true", True).when(lowered == "false", False)
 
 
+def _quoted_fields(line):
+    """The fields of a CSV line: a comma separates fields when an even number of double quotes follows it."""
+    parts = F.split(line, '"', -1)
+    outside = lambda part, i: (F.size(parts) - 1 - i) % 2 == 0
+    marked = F.transform(parts, lambda part, i: F.when(outside(part, i), F.replace(part, F.lit(","), F.lit(_FIELD_END))).otherwise(part))
+    return F.split(F.array_join(marked, '"'), _FIELD_END, -1)
+
+
 def split_records(lines: DataFrame, id_col: str = "line_id", value_col: str = "value") -> DataFrame:
     """(line_id, value, fields) with fields unquoted; quoted commas stay inside a field."""
     raw = lines.select(
         F.col(id_col).alias("line_id"),
         F.col(value_col).alias("value"),
-        F.split(F.col(value_col), _COMMA_OUTSIDE_QUOTES, -1).alias("raw_fields"),
+        _quoted_fields(F.col(value_col)).alias("raw_fields"),
     )
     unquoted = F.transform(
         "raw_fields",
@@ -60,14 +68,14 @@ def parse_incident_records(lines: DataFrame, id_col: str = "line_id",
     """(records, rejected) of incident lines.
 
     A record has exactly the 13 header fields, an integer ID and a Date in
-    ``INCIDENT_DATE_FORMAT`` (read in the session time zone, UTC for these jobs).
+    ``INCIDENT_DATE_FORMAT``, read as UTC.
     Records keep the original text in ``value`` next to ``RECORD_COLUMNS``;
     rejected rows keep line_id and the original text.
     """
     split = split_records(lines, id_col, value_col)
     f = [F.col("fields").getItem(i) for i in range(len(INCIDENT_FIELDS))]
     incident_id = int64_or_null(f[0], SIGNED_INT)
-    occurred = F.try_to_timestamp(f[2], F.lit(INCIDENT_DATE_FORMAT))
+    occurred = F.try_to_timestamp(F.concat(f[2], F.lit(" Z")), F.lit(f"{INCIDENT_DATE_FORMAT} X"))
 
     def number(field):
         value = field.try_cast("double")

@@ -6,7 +6,7 @@ that must not exist yet.  A single file is produced only when asked for.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from edgepoint.sources.tables import spread_splits
@@ -18,18 +18,32 @@ MISSING_KEY_TEXT = "None"
 def read_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Lines as (line_id, value).
 
-    ``parquet`` tables already carry line_id and value.  For ``text`` files the
-    line_id is built from the file name hash and the position within the file
-    split, which is stable for a fixed set of files.
+    ``parquet`` tables already carry line_id and value.  The lines of ``text`` files get
+    the number of their file, by path, times 2^40 plus their number in the file.
     """
     if fmt == "parquet":
         return spread_splits(spark.read.parquet(path).select("line_id", "value"))
+    numbered = read_text_files(spark, path)
+    return numbered.select((F.col("file_no") * F.lit(1 << 40) + F.col("line_no")).alias("line_id"), "value")
+
+
+def read_text_files(spark: SparkSession, path: str) -> DataFrame:
+    """(file_no, line_no, value) of every line of the text files in ``path``.
+
+    Files are numbered from 0 by path and lines from 1.  Large files are read in several
+    splits; the lines of each split are counted first, so the numbers do not depend on
+    how the files are split.
+    """
     raw = spark.read.text(path).select(
-        (F.abs(F.xxhash64(F.input_file_name())) * F.lit(1 << 20)
-         + F.monotonically_increasing_id()).alias("line_id"),
-        "value",
-    )
-    return raw
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("at"))
+    # Rows of a split have consecutive numbers in "at", so the first one gives all others their place.
+    blocks = raw.groupBy("file", "block").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    files = blocks.select("file").distinct().withColumn("file_no", F.row_number().over(Window.orderBy("file")).cast("bigint") - 1)
+    starts = (blocks.select("file", "block", "first", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("ahead")).join(files, "file"))
+    return raw.join(starts, ["file", "block"]).select(
+        "file_no", (F.col("at") - F.col("first") + F.col("ahead") + 1).alias("line_no"), "value")
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",", single_file: bool = False) -> None:
@@ -61,9 +75,9 @@ def write_tuples(df: DataFrame, path: str) -> None:
 def read_delimited(spark: SparkSession, path: str, schema: str, sep: str = ",") -> DataFrame:
     """Read headerless delimited text written by ``write_delimited`` with a fixed schema.
 
-    Rows that do not fit the schema are dropped.
+    A row that does not fit the schema fails the job.
     """
-    return spark.read.schema(schema).option("sep", sep).option("mode", "DROPMALFORMED").csv(path)
+    return spark.read.schema(schema).option("sep", sep).option("mode", "FAILFAST").csv(path)
 
 
 def read_tuples(spark: SparkSession, path: str) -> DataFrame:

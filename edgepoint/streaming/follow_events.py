@@ -11,19 +11,15 @@ per key (merge on read), so a batch costs work proportional to its own size.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from edgepoint.operators.events import FOLLOW, clean_action, is_late, is_valid
+from edgepoint.operators.events import FOLLOW, deciding_events, first_deliveries, hourly_follows, is_late, is_valid, utc_hour
 
 EVENT_SCHEMA = (
     "event_id bigint, src bigint, dst bigint, action string, event_time timestamp, "
     "arrival_time timestamp, client string"
 )
-# Allowed event-time disorder of the source beyond the lateness rule (the watermark margin).
-WATERMARK_DELAY = "3 hours"
 
 
 def read_event_stream(spark: SparkSession, source: str, files_per_batch: int | None = None,
@@ -73,19 +69,7 @@ def run_dedupe_stream(spark: SparkSession, source: str, table: str, checkpoint:
                       files_per_batch: int | None = None, available_now: bool = True,
                       file_glob: str | None = None):
     """Keep one row per event_id (its first delivery) and its delivery count in ``table``."""
-    events = read_event_stream(spark, source, files_per_batch, file_glob)
-    first = F.min(F.struct("arrival_time", "src", "dst", "action", "event_time", "client")).alias("_first")
-    state = events.groupBy("event_id").agg(first, F.count(F.lit(1)).alias("deliveries"))
-    out = state.select(
-        "event_id",
-        F.col("_first.src").alias("src"),
-        F.col("_first.dst").alias("dst"),
-        clean_action(F.col("_first.action")).alias("action"),
-        F.col("_first.event_time").alias("event_time"),
-        F.col("_first.arrival_time").alias("first_arrival"),
-        F.col("_first.client").alias("client"),
-        "deliveries",
-    )
+    out = first_deliveries(read_event_stream(spark, source, files_per_batch, file_glob))
     writer = out.writeStream.outputMode("update").foreachBatch(_batch_writer(table))
     return _run(writer, checkpoint, available_now)
 
@@ -97,29 +81,63 @@ def read_clean_events(spark: SparkSession, table: str) -> DataFrame:
         F.col("deliveries").cast("bigint"))
 
 
-# ---- current graph ---------------------------------------------------------------------------
+# ---- tables derived from the clean events -----------------------------------------------------
+
+
+def _versions(spark: SparkSession, table: str, batch_id: int) -> DataFrame:
+    """All rows that a change log holds up to a batch."""
+    return spark.read.parquet(table).where(F.col("batch_id") <= batch_id)
+
+
+def _touched(log: DataFrame, batch_id: int, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The keys that a batch of clean events touches, and the current events under them.
+
+    An event whose first delivery arrives after a later one changes what it says, so the
+    keys of its earlier versions are touched as well.
+    """
+    changed = log.where(F.col("batch_id") == batch_id).select("event_id").distinct()
+    touched = log.join(changed, "event_id", "left_semi").select(*keys).dropna().distinct()
+    involved = log.join(touched, keys, "left_semi").select("event_id").distinct()
+    now = _latest(log.join(involved, "event_id", "left_semi"), ["event_id"])
+    return touched, now.join(touched, keys, "left_semi")
+
+
+def _run_on_clean_events(spark: SparkSession, source: str, events_table: str, checkpoint: str, derive,
+                         files_per_batch: int | None, available_now: bool, file_glob: str | None):
+    """Keep the clean event table; after each batch, ``derive(log, batch_id)`` updates what depends on it.
+
+    A batch that is replayed replaces its own rows everywhere and looks at no later ones.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("hour", utc_hour(F.col("event_time"))).write.mode("overwrite").parquet(f"{events_table}/batch_id={batch_id}")
+        derive(_versions(spark, events_table, batch_id), batch_id)
+
+    first = first_deliveries(read_event_stream(spark, source, files_per_batch, file_glob))
+    return _run(first.writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now)
+
+
+def _update_graph(log: DataFrame, batch_id: int, table: str) -> None:
+    touched, events = _touched(log, batch_id, ["src", "dst"])
+    decided = touched.join(deciding_events(events), ["src", "dst"], "left")
+    decided.select(
+        "src", "dst", F.col("_d.event_time").alias("since"), F.col("_d.event_id").alias("event_id"),
+        F.coalesce(F.col("_d.action") == FOLLOW, F.lit(False)).alias("following"),
+    ).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
 
 def run_graph_upsert_stream(spark: SparkSession, source: str, table: str, rejected: str, checkpoint: str,
                             files_per_batch: int | None = None, available_now: bool = True,
-                      file_glob: str | None = None):
-    """Merge valid events into the edge table by (src, dst); invalid events go to ``rejected``."""
-    events = read_event_stream(spark, source, files_per_batch, file_glob).withColumn("action", clean_action(F.col("action")))
+                            file_glob: str | None = None):
+    """Keep the edge table by (src, dst) from first deliveries; invalid ones go to ``rejected``.
 
-    bad = events.where(~is_valid())
-    bad_writer = bad.writeStream.outputMode("append").format("parquet").option("path", rejected)
-    bad_query = _run(bad_writer, f"{checkpoint}/rejected", available_now)
+    The clean events are kept in the folder ``events`` beside the checkpoint's progress.
+    """
+    def derive(log: DataFrame, batch_id: int) -> None:
+        new = log.where((F.col("batch_id") == batch_id) & ~F.coalesce(is_valid(), F.lit(False))).drop("batch_id", "hour")
+        new.write.mode("overwrite").parquet(f"{rejected}/batch_id={batch_id}")
+        _update_graph(log, batch_id, table)
 
-    decided = events.where(is_valid()).groupBy("src", "dst").agg(
-        F.max(F.struct("event_time", "event_id", "action")).alias("_d"))
-    changes = decided.select(
-        "src", "dst",
-        F.col("_d.event_time").alias("since"),
-        F.col("_d.event_id").alias("event_id"),
-        (F.col("_d.action") == FOLLOW).alias("following"),
-    )
-    writer = changes.writeStream.outputMode("update").foreachBatch(_batch_writer(table))
-    return bad_query, _run(writer, f"{checkpoint}/graph", available_now)
+    return _run_on_clean_events(spark, source, f"{checkpoint}-events", checkpoint, derive, files_per_batch, available_now, file_glob)
 
 
 def read_current_graph(spark: SparkSession, table: str) -> DataFrame:
@@ -128,101 +146,54 @@ def read_current_graph(spark: SparkSession, table: str) -> DataFrame:
     return latest.where("following").select("src", "dst", "since", "event_id")
 
 
-# ---- live follower counts --------------------------------------------------------------------
-
-
-def _decide_pair(key, batches, state):
-    """Keep a pair's deciding event in state; emit (dst, +1/-1) when its follow status flips."""
-    if state.exists:
-        best_t, best_id, best_action = state.get
-    else:
-        best_t, best_id, best_action = None, None, None
-    was_following = best_action == FOLLOW
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        top = pdf.sort_values(["t", "event_id"]).iloc[-1]
-        candidate = (int(top["t"]), int(top["event_id"]))
-        if best_t is None or candidate > (best_t, best_id):
-            best_t, best_id, best_action = candidate[0], candidate[1], str(top["action"])
-    state.update((best_t, best_id, best_action))
-    delta = int(best_action == FOLLOW) - int(was_following)
-    if delta:
-        yield pd.DataFrame({"dst": [int(key[1])], "delta": [delta]})
-
-
 def run_live_counts_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
                            files_per_batch: int | None = None, available_now: bool = True,
-                      file_glob: str | None = None):
-    """Append per-batch follower count changes; the counts are their running sums.
+                           file_glob: str | None = None):
+    """Keep follower counts: each batch counts the followers of the accounts it touches anew, from the edge table."""
+    graph = f"{checkpoint}-graph"
 
-    Each (src, dst) pair keeps its deciding event in the state store; a batch
-    emits +1 or -1 for the followed account only when a pair's status flips, and
-    the change rows of a batch are pre-summed per account before they are stored.
-    """
-    events = read_event_stream(spark, source, files_per_batch, file_glob).withColumn("action", clean_action(F.col("action")))
-    valid = events.where(is_valid()).select("src", "dst", F.unix_micros("event_time").alias("t"), "event_id", "action")
-    deltas = valid.groupBy("src", "dst").applyInPandasWithState(
-        _decide_pair,
-        outputStructType="dst bigint, delta int",
-        stateStructType="t bigint, event_id bigint, action string",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+    def derive(log: DataFrame, batch_id: int) -> None:
+        _update_graph(log, batch_id, graph)
+        edges = _versions(spark, graph, batch_id)
+        accounts = edges.where(F.col("batch_id") == batch_id).select("dst").distinct()
+        now = _latest(edges.join(accounts, "dst", "left_semi"), ["src", "dst"])
+        counts = now.groupBy(F.col("dst").alias("user_id")).agg(F.count_if("following").alias("followers"))
+        counts.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        summed = batch.groupBy("dst").agg(F.sum("delta").cast("bigint").alias("delta"))
-        summed.write.mode("overwrite").parquet(f"{table.rstrip('/')}/batch_id={batch_id}")
-
-    writer = deltas.writeStream.outputMode("append").foreachBatch(write)
-    return _run(writer, checkpoint, available_now)
+    return _run_on_clean_events(spark, source, f"{checkpoint}-events", checkpoint, derive, files_per_batch, available_now, file_glob)
 
 
 def read_live_counts(spark: SparkSession, table: str) -> DataFrame:
-    """(user_id, followers) summed over all stored changes; accounts at 0 are absent."""
-    changes = spark.read.parquet(table)
-    return (
-        changes.groupBy(F.col("dst").alias("user_id"))
-        .agg(F.sum("delta").cast("bigint").alias("followers"))
-        .where(F.col("followers") > 0)
-    )
-
-
-# ---- hourly follows ----------------------------------------------------------------------------
+    """(user_id, followers): the latest count of every account; accounts at 0 are absent."""
+    return _latest(spark.read.parquet(table), ["user_id"]).where("followers > 0")
 
 
 def run_hourly_stream(spark: SparkSession, source: str, table: str, late_table: str, checkpoint: str,
                       files_per_batch: int | None = None, available_now: bool = True,
                       file_glob: str | None = None):
-    """Count on-time follows per (UTC hour, dst) behind an event-time watermark.
-
-    A delivery arriving more than two hours after its event time goes to
-    ``late_table``.  On-time deliveries are de-duplicated by event_id and counted
-    in hourly windows; state for a window is dropped once the watermark passes
-    it, and each batch appends the windows it changed to the ``table`` log, so
-    the latest row per window is its count and a window stops changing once the
-    watermark has passed its end.
+    """Count on-time follows per (UTC hour, dst) from first deliveries, in any order of arrival.
+
+    An event whose first delivery comes over two hours after it happened is late; late
+    follows are kept in ``late_table``.  No event is dropped for its age: a batch counts
+    the windows it touches anew, and readers see the latest count of each.
     """
-    events = read_event_stream(spark, source, files_per_batch, file_glob).withColumn("action", clean_action(F.col("action")))
-    late = is_late(F.col("arrival_time"), F.col("event_time"))
-    late_rows = events.where(F.col("event_time").isNotNull() & late)
-    late_writer = late_rows.writeStream.outputMode("append").format("parquet").option("path", late_table)
-    late_query = _run(late_writer, f"{checkpoint}/late", available_now)
-
-    on_time = events.where(
-        (F.col("action") == FOLLOW) & F.col("dst").isNotNull() & F.col("event_time").isNotNull() & ~late)
-    counted = (
-        on_time.withWatermark("event_time", WATERMARK_DELAY)
-        .dropDuplicates(["event_id", "event_time"])
-        .groupBy(F.window("event_time", "1 hour"), "dst")
-        .agg(F.count(F.lit(1)).alias("follows"))
-        .select(F.col("window.start").alias("window_start"), "dst", "follows")
-    )
-    writer = counted.writeStream.outputMode("update").foreachBatch(_batch_writer(table))
-    return late_query, _run(writer, f"{checkpoint}/counts", available_now)
+    def derive(log: DataFrame, batch_id: int) -> None:
+        touched, events = _touched(log, batch_id, ["hour", "dst"])
+        counts = touched.select(F.col("hour").alias("window_start"), "dst").join(hourly_follows(events), ["window_start", "dst"], "left")
+        counts.fillna(0, ["follows"]).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        late = (F.col("action") == FOLLOW) & is_late(F.col("first_arrival"), F.col("event_time"))
+        changed = log.where(F.col("batch_id") == batch_id).withColumn("late", F.coalesce(late, F.lit(False)))
+        changed.drop("batch_id", "hour").write.mode("overwrite").parquet(f"{late_table}/batch_id={batch_id}")
+
+    return _run_on_clean_events(spark, source, f"{checkpoint}-events", checkpoint, derive, files_per_batch, available_now, file_glob)
 
 
 def read_hourly(spark: SparkSession, table: str) -> DataFrame:
-    """(window_start, dst, follows): the latest count of every window."""
+    """(window_start, dst, follows): the latest count of every window with a follow."""
     latest = _latest(spark.read.parquet(table), ["window_start", "dst"])
-    return latest.select("window_start", "dst", F.col("follows").cast("bigint"))
+    return latest.where("follows > 0").select("window_start", "dst", F.col("follows").cast("bigint"))
+
+
+def read_late_events(spark: SparkSession, late_table: str) -> DataFrame:
+    """The late follows: events whose first delivery so far came too late."""
+    return _latest(spark.read.parquet(late_table), ["event_id"]).where("late").drop("late")

@@ -49,21 +49,41 @@ def test_dedupe_stream_restarts_to_the_batch_result(spark, event_source, scratch
     assert same_rows(got, expected) is None
 
 
-def test_graph_and_live_counts_streams(spark, event_source, scratch):
-    events, source = event_source
-    edges, rejected, cp = (os.path.join(scratch, n) for n in ("edges", "rejected", "cp"))
-    counts, cp2 = os.path.join(scratch, "counts"), os.path.join(scratch, "cp2")
-
-    def run():
-        fs.run_graph_upsert_stream(spark, source, edges, rejected, cp, files_per_batch=1)
-        fs.run_live_counts_stream(spark, source, counts, cp2, files_per_batch=1)
-
-    run_in_two_rounds(events, source, run)
-    graph = ev.current_graph(events)
-    assert same_rows([tuple(r) for r in fs.read_current_graph(spark, edges).collect()],
-                     [tuple(r) for r in graph.collect()]) is None
-    assert same_rows([tuple(r) for r in fs.read_live_counts(spark, counts).collect()],
-                     [tuple(r) for r in ev.live_follower_counts(graph).collect()]) is None
+def awkward_events(spark):
+    """Events made up for the test: other contents under the same id, late and null ones, unfollows."""
+    t = lambda h, m=0: f"2026-03-02 {h:02d}:{m:02d}:00"
+    rows = [
+        (1, 5, 9, "follow", t(1), t(1, 1)), (1, 6, 9, "follow", t(1), t(1, 5)), (2, 5, 9, "Unfollow ", t(2), t(2, 1)),
+        (3, 7, 9, "FOLLOW", t(1, 30), t(1, 31)), (3, 7, 9, "follow", t(1, 30), t(9)), (4, 8, 9, "follow", t(1), t(4)),
+        (5, None, 9, "follow", t(1, 10), t(1, 11)), (6, 8, 3, "follow", None, t(1)), (7, 8, 3, "block", t(3), t(3)),
+        (8, 1, 2, "follow", t(5), t(5)), (8, 1, 2, "unfollow", t(5), t(4)), (9, 4, 2, "follow", t(6), t(9)), (9, 4, 2, "follow", t(6), t(6, 1)),
+    ]
+    named = "event_id bigint, src bigint, dst bigint, action string, event_time string, arrival_time string"
+    rows = spark.createDataFrame(rows, named)
+    return rows.withColumns({c: F.col(c).cast("timestamp") for c in ("event_time", "arrival_time")}).withColumn("client", F.lit("web"))
+
+
+@pytest.mark.parametrize("newest_first,files_per_batch", [(False, 1), (True, 1), (True, None)])
+def test_event_tables_in_any_order_of_arrival(spark, scratch, newest_first, files_per_batch):
+    events = awkward_events(spark)
+    source = os.path.join(scratch, "source")
+    order = F.col("arrival_time").desc() if newest_first else F.col("arrival_time").asc()
+    parts = events.withColumn("_part", F.ntile(4).over(Window.orderBy(order, "event_id", "src")))
+    at = lambda name: os.path.join(scratch, name)
+    for ready in ((1, 2), (3, 4)):  # the second round restarts from the saved progress
+        for p in ready:
+            parts.where(F.col("_part") == p).drop("_part").coalesce(1).write.mode("append").parquet(source)
+        fs.run_graph_upsert_stream(spark, source, at("edges"), at("rejected"), at("cp1"), files_per_batch)
+        fs.run_live_counts_stream(spark, source, at("counts"), at("cp2"), files_per_batch)
+        fs.run_hourly_stream(spark, source, at("hours"), at("late"), at("cp3"), files_per_batch)
+    first = ev.first_deliveries(events)
+    graph = ev.current_graph(first)
+    rows = lambda df: [tuple(r) for r in df.collect()]
+    assert sorted((r.src, r.dst) for r in graph.collect()) == [(4, 2), (7, 9), (8, 9)]
+    assert same_rows(rows(fs.read_current_graph(spark, at("edges"))), rows(graph)) is None
+    assert same_rows(rows(fs.read_live_counts(spark, at("counts"))), rows(ev.live_follower_counts(graph))) is None
+    assert same_rows(rows(fs.read_hourly(spark, at("hours"))), rows(ev.hourly_follows(first))) is None
+    assert sorted(r.event_id for r in fs.read_late_events(spark, at("late")).collect()) == [4]
 
 
 def test_line_ingest_stream(spark, small_dir, scratch):
