@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgepoint.llm.words import split_words, text_chunks, windows
+from edgepoint.session import cut_lineage
 
 WINDOW = 5  # template words in a window
 MIN_SHARE = 0.8  # least share of an item's windows that makes a document contaminated
@@ -95,7 +96,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_S
     slots, at least ``min_share``; ``changed`` tells that numbers, names or units differ.
     """
     spark = docs.sparkSession
-    wanted = _window_rows(benchmark, "item_id").cache()
+    wanted = cut_lineage(_window_rows(benchmark, "item_id"))
     places = wanted.select(F.col("hash").bitwiseAND(FILTER_BITS - 1).alias("at")).distinct().toPandas()["at"].to_numpy()
     bits = np.zeros(FILTER_BITS, bool)
     bits[places] = True
@@ -103,9 +104,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_S
 
     items = wanted.select(F.col("id").alias("item_id"), "hash", F.col("place").alias("item_place"), F.col("slots").alias("item_slots"))
     sizes = wanted.groupBy(F.col("id").alias("item_id")).agg(F.countDistinct("place").alias("n_windows"))
-    found = _window_rows(docs, "doc_id", known).join(items, "hash").select(
+    found = cut_lineage(_window_rows(docs, "doc_id", known).join(items, "hash").select(
         F.col("id").alias("doc_id"), "item_id", "item_place", (F.col("place") - F.col("item_place")).alias("ahead"),
-        F.arrays_zip(F.col("item_slots").alias("was"), F.col("slots").alias("now")).alias("slots"))
+        F.arrays_zip(F.col("item_slots").alias("was"), F.col("slots").alias("now")).alias("slots")))
     stretch = ["doc_id", "item_id", "ahead"]
     values = (found.select(*stretch, F.explode("slots").alias("s")).where("s.was != 0")
               .groupBy(*stretch, "s.was").agg(F.min("s.now").alias("low"), F.max("s.now").alias("high")))

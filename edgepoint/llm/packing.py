@@ -30,7 +30,7 @@ from edgepoint.session import fresh_dir
 
 CAPACITY = 2048
 END_ID = 0
-GROUP_ROWS = 50_000  # pieces of one length that a task ranks together, about
+GROUP_ROWS = 10_000  # pieces of one length that a task ranks together, about
 
 # How byte-level vocabularies split a text before they merge bytes.
 _PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
