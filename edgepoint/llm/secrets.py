@@ -78,8 +78,10 @@ def linked_spans(text: str, clear: list[Span], reach: int = REACH) -> list[Span]
         return []
     as_array = lambda kinds: np.array(sorted((a, b) for a, k, b in clear if k in kinds), int).reshape(-1, 2)
     taken = as_array((0, 1, 2))
-    weak = [np.array([(a, b) for a, b in spans.tolist() if not ((taken[:, 0] < b) & (taken[:, 1] > a)).any()], int).reshape(-1, 2)
-            if len(taken) else spans for spans in weak]
+    if len(taken):
+        # A part is taken when, of the clear secrets that begin before its end, one ends after its start.
+        reached = np.append(-1, np.maximum.accumulate(taken[:, 1]))
+        weak = [spans[reached[np.searchsorted(taken[:, 0], spans[:, 1])] <= spans[:, 0]] for spans in weak]
     merged = lambda a, b: np.array(sorted([*map(tuple, a.tolist()), *map(tuple, b.tolist())]), int).reshape(-1, 2)
     ids, secrets, endpoints = merged(weak[0], as_array((1,))), merged(weak[1], as_array((0, 2))), weak[2]
     ends = np.array([m.start() for m in _SCOPE_END.finditer(text)], int)
