@@ -51,13 +51,11 @@ def write_archive(pages: DataFrame, path: str, min_bytes: int = MIN_REVISIT_BYTE
     linked.select("page_id", "digest", _header_block().alias("header")).write.parquet(f"{path}/headers")
 
     # A repeated page_id may bring other payloads, so the owner of a payload is found by both.
+    # Dropping repeated rows needs the same partitions as the join, so payloads move once.
     owners = firsts.select(F.col("first").alias("page_id"), "digest")
     held = pages.select("page_id", payload.alias("payload")).withColumn("digest", F.sha2("payload", 256))
-    once = held.join(owners, ["page_id", "digest"], "left_semi")
-    repeated = slim.groupBy("page_id").count().where("count > 1").select("page_id")
-    alone = once.join(repeated, "page_id", "left_anti")
-    others = once.join(repeated, "page_id", "left_semi").dropDuplicates(["digest"])
-    alone.union(others).select("digest", "payload").write.option("compression", "zstd").parquet(f"{path}/payloads")
+    once = held.join(owners, ["page_id", "digest"], "left_semi").dropDuplicates(["page_id", "digest"])
+    once.select("digest", "payload").write.option("compression", "zstd").parquet(f"{path}/payloads")
 
 
 def read_payloads(spark: SparkSession, path: str) -> DataFrame:
