@@ -10,6 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from edgepoint.operators.components import connected_components
+from edgepoint.operators.joins import PAIRS_PER_TASK, paired_join
+from edgepoint.session import stored
+
 
 def edge_weights(edges: DataFrame) -> DataFrame:
     """(src, dst, w): each distinct pair with the number of edge rows it has, self-loops kept."""
@@ -79,20 +83,19 @@ def follow_back_ratio(edges: DataFrame) -> DataFrame:
     )
 
 
-def follow_suggestions(edges: DataFrame, top: int = 10) -> DataFrame:
+def follow_suggestions(edges: DataFrame, top: int = 10, paths_per_task: int = PAIRS_PER_TASK) -> DataFrame:
     """For each account, the ``top`` accounts most followed by those it follows, not yet followed.
 
     Two-hop pairs (x, z) through every middle y are counted with a partially
-    aggregated group-by (a hot middle account is split by adaptive skew handling in
-    the join); pairs already followed are removed with an anti-join; the per-account
+    aggregated group-by (a hot middle account is split over several tasks); pairs already followed are removed with an anti-join; the per-account
     top list is a row_number window that Spark limits inside each task before the
     shuffle, so no account's full candidate list is sorted in one place.
     """
-    e = simple_edges(edges)
+    e = stored(simple_edges(edges), "follow-pairs")
     first = e.select(F.col("src").alias("x"), F.col("dst").alias("y"))
     second = e.select(F.col("src").alias("y"), F.col("dst").alias("z"))
     mutuals = (
-        first.join(second, "y")
+        paired_join(first, second, "y", paths_per_task)
         .where(F.col("x") != F.col("z"))
         .groupBy("x", "z")
         .agg(F.count(F.lit(1)).alias("mutuals"))
@@ -110,3 +113,38 @@ def follow_suggestions(edges: DataFrame, top: int = 10) -> DataFrame:
             F.col("mutuals").cast("bigint"),
         )
     )
+
+
+def audience_overlap(edges: DataFrame, top: int = 10, pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
+    """For each followed account, the ``top`` accounts whose followers overlap most with its own.
+
+    (user_id, position, similar_id, shared, overlap): ``shared`` followers over the
+    followers of either, most first, ties to the lower id; self-follows do not count.
+    Each pair of accounts is counted once, through every common follower, and then
+    stands in the list of both.
+    """
+    e = stored(simple_edges(edges), "follow-pairs")
+    audience = e.groupBy("dst").agg(F.count(F.lit(1)).alias("n"))
+    a, b = e.select("src", F.col("dst").alias("a")), e.select("src", F.col("dst").alias("b"))
+    shared = (paired_join(a, b, "src", pairs_per_task).where("a < b")
+              .groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared")))
+    sized = (shared.join(audience.select(F.col("dst").alias("a"), F.col("n").alias("n_a")), "a")
+             .join(audience.select(F.col("dst").alias("b"), F.col("n").alias("n_b")), "b"))
+    overlap = F.col("shared") / (F.col("n_a") + F.col("n_b") - F.col("shared"))
+    both = sized.select("shared", overlap.alias("overlap"), F.inline(F.array(
+        F.struct(F.col("a").alias("user_id"), F.col("b").alias("similar_id")),
+        F.struct(F.col("b").alias("user_id"), F.col("a").alias("similar_id")))))
+    order = Window.partitionBy("user_id").orderBy(F.col("overlap").desc(), "similar_id")
+    ranked = both.withColumn("position", F.row_number().over(order)).where(F.col("position") <= top)
+    return ranked.select("user_id", F.col("position").cast("int"), "similar_id", "shared", "overlap")
+
+
+def mutual_follow_groups(edges: DataFrame) -> DataFrame:
+    """(user_id, group_id, members): accounts connected by chains of mutual follows.
+
+    ``group_id`` is the least id of the group; accounts without a mutual follow are absent.
+    """
+    groups = connected_components(mutual_follows(edges))
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
+    return groups.join(sizes, "component").select(
+        F.col("node").alias("user_id"), F.col("component").alias("group_id"), "members")

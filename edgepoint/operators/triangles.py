@@ -23,11 +23,14 @@ mutual pairs, so none of them enumerates the (much larger) set of two-hop walks.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgepoint.operators.graph import edge_weights, simple_edges
-from edgepoint.session import lookup_join
+from edgepoint.operators.joins import PAIRS_PER_TASK, paired_join
+from edgepoint.session import stored
 
 
 def node_order(support: DataFrame) -> DataFrame:
@@ -36,47 +39,27 @@ def node_order(support: DataFrame) -> DataFrame:
     return ends.groupBy("node").agg(F.count(F.lit(1)).alias("deg"))
 
 
-# Wedges one anchor may produce in a single task before its wedges are split by salt.
-WEDGES_PER_TASK = 5_000_000
-
+def _stored_weights(edges: DataFrame) -> DataFrame:
+    """The distinct pairs with their repeat counts, computed once for all later steps."""
+    return stored(edge_weights(edges), "edge-weights")
 
-def _split_heavy_anchors(out_hi: DataFrame, in_hi: DataFrame, wedges_per_task: int):
-    """Salt the wedge join so that no anchor emits more than ``wedges_per_task`` wedges in one task.
 
-    An anchor x pairs |out(x)| higher-ordered successors with |in(x)| predecessors.
-    Anchors above the budget get s = ceil(|out| * |in| / budget) salts: successors
-    are spread over the salts by hash and predecessors are copied to each, so the
-    wedges of x are produced by s tasks.  Only those heavy anchors form the salt
-    table, which is broadcast after its size is checked.
-    """
-    loads = out_hi.groupBy("x").agg(F.count(F.lit(1)).alias("n_out")).join(
-        in_hi.groupBy("x").agg(F.count(F.lit(1)).alias("n_in")), "x")
-    load = F.col("n_out") * F.col("n_in")
-    heavy = loads.where(load > F.lit(wedges_per_task)).select(
-        "x", F.least(F.col("n_out"), F.ceil(load / F.lit(wedges_per_task))).cast("int").alias("salts")).cache()
-    salts = F.coalesce(F.col("salts"), F.lit(1))
-    out_s = lookup_join(out_hi, heavy, "x", "left").select(
-        "x", "y", "w_xy", F.pmod(F.xxhash64("y"), salts).cast("int").alias("salt"))
-    in_s = lookup_join(in_hi, heavy, "x", "left").select(
-        "x", "z", "w_zx", F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt"))
-    return out_s.join(in_s, ["x", "salt"]).drop("salt")
-
-
-def directed_cycles(weights: DataFrame, wedges_per_task: int = WEDGES_PER_TASK) -> DataFrame:
+def directed_cycles(weights: DataFrame, wedges_per_task: int = PAIRS_PER_TASK) -> DataFrame:
     """One row per directed 3-cycle of the support graph, anchored at its lowest-ordered node.
 
     ``weights`` is (src, dst, w).  Output: x, y, z (x -> y -> z -> x) and the repeat
-    counts w_xy, w_yz, w_zx.
+    counts w_xy, w_yz, w_zx.  An anchor with more than ``wedges_per_task`` wedges is split.
     """
     support = weights.where(F.col("src") != F.col("dst"))
-    deg = node_order(support).cache()
-    with_src = lookup_join(support, deg.select(F.col("node").alias("src"), F.col("deg").alias("dsrc")), "src")
-    ordered = lookup_join(with_src, deg.select(F.col("node").alias("dst"), F.col("deg").alias("ddst")), "dst")
+    deg = node_order(support)
+    with_src = support.join(deg.select(F.col("node").alias("src"), F.col("deg").alias("dsrc")), "src")
+    both = with_src.join(deg.select(F.col("node").alias("dst"), F.col("deg").alias("ddst")), "dst")
     src_first = (F.col("dsrc") < F.col("ddst")) | ((F.col("dsrc") == F.col("ddst")) & (F.col("src") < F.col("dst")))
-    out_hi = ordered.where(src_first).select(F.col("src").alias("x"), F.col("dst").alias("y"), F.col("w").alias("w_xy"))
-    in_hi = ordered.where(~src_first).select(F.col("dst").alias("x"), F.col("src").alias("z"), F.col("w").alias("w_zx"))
-    wedges = _split_heavy_anchors(out_hi, in_hi, wedges_per_task).where(F.col("y") != F.col("z"))
-    closing = support.select(F.col("src").alias("y"), F.col("dst").alias("z"), F.col("w").alias("w_yz"))
+    ordered = stored(both.select("src", "dst", "w", src_first.alias("src_first")), "ordered-edges")
+    out_hi = ordered.where("src_first").select(F.col("src").alias("x"), F.col("dst").alias("y"), F.col("w").alias("w_xy"))
+    in_hi = ordered.where("not src_first").select(F.col("dst").alias("x"), F.col("src").alias("z"), F.col("w").alias("w_zx"))
+    wedges = paired_join(out_hi, in_hi, "x", wedges_per_task).where(F.col("y") != F.col("z"))
+    closing = ordered.select(F.col("src").alias("y"), F.col("dst").alias("z"), F.col("w").alias("w_yz"))
     return wedges.join(closing, ["y", "z"]).select("x", "y", "z", "w_xy", "w_yz", "w_zx")
 
 
@@ -96,7 +79,7 @@ def triangles_list(edges: DataFrame, all_rotations: bool = False) -> DataFrame:
 
     With ``all_rotations`` each cycle also yields (y, z, x) and (z, x, y).
     """
-    listed = least_first(directed_cycles(edge_weights(simple_edges(edges))))
+    listed = least_first(directed_cycles(_stored_weights(simple_edges(edges))))
     if not all_rotations:
         return listed
     return listed.select(F.inline(F.array(
@@ -108,7 +91,7 @@ def triangles_list(edges: DataFrame, all_rotations: bool = False) -> DataFrame:
 
 def triangles_per_account(edges: DataFrame) -> DataFrame:
     """(user_id, triangles): distinct directed 3-cycles each id lies on."""
-    cycles = directed_cycles(edge_weights(simple_edges(edges)))
+    cycles = directed_cycles(_stored_weights(simple_edges(edges)))
     return (
         cycles.select(F.explode(F.array("x", "y", "z")).alias("user_id"))
         .groupBy("user_id")
@@ -130,10 +113,10 @@ def _as_terms(df: DataFrame, **exprs) -> DataFrame:
     return df.agg(*cols).select(*[F.coalesce(F.col(t), F.lit(0)).cast("bigint").alias(t) for t in _TERMS])
 
 
-def _cycle_terms(cycles: DataFrame) -> DataFrame:
+def _cycle_terms(weights: DataFrame) -> DataFrame:
     a, b, c = F.col("w_xy"), F.col("w_yz"), F.col("w_zx")
     return _as_terms(
-        cycles,
+        directed_cycles(weights),
         cycles=F.count(F.lit(1)),
         cycle_walks=F.sum(a * b * c),
         cycle_exists=F.sum(a * b + b * c + c * a),
@@ -142,17 +125,29 @@ def _cycle_terms(cycles: DataFrame) -> DataFrame:
 
 
 def _degree_terms(weights: DataFrame) -> DataFrame:
-    """Edge rows and all two-hop walks: the sum over nodes of in-rows times out-rows."""
+    """All two-hop walks: the sum over nodes of in-rows times out-rows."""
     outs = weights.groupBy(F.col("src").alias("node")).agg(F.sum("w").alias("out_rows"))
     ins = weights.groupBy(F.col("dst").alias("node")).agg(F.sum("w").alias("in_rows"))
-    walks = _as_terms(outs.join(ins, "node"), walks2=F.sum(F.col("out_rows") * F.col("in_rows")))
-    rows = _as_terms(weights, edge_rows=F.sum("w"))
-    return walks.unionByName(rows)
+    return _as_terms(outs.join(ins, "node"), walks2=F.sum(F.col("out_rows") * F.col("in_rows")))
+
+
+def _row_terms(weights: DataFrame) -> DataFrame:
+    return _as_terms(weights, edge_rows=F.sum("w"))
+
 
+def _loops(weights: DataFrame) -> DataFrame:
+    """(a, l): the ids that follow themselves, with the rows that say so."""
+    return weights.where(F.col("src") == F.col("dst")).select(F.col("src").alias("a"), F.col("w").alias("l"))
 
-def _loop_and_pair_terms(weights: DataFrame) -> DataFrame:
-    """Contributions of self-loops and mutual pairs (walks that repeat a node)."""
-    loops = weights.where(F.col("src") == F.col("dst")).select(F.col("src").alias("a"), F.col("w").alias("l"))
+
+def _loop_terms(weights: DataFrame) -> DataFrame:
+    l = F.col("l")
+    return _as_terms(_loops(weights), loop_cubes=F.sum(l * l * l), loop_squares=F.sum(l * l))
+
+
+def _pair_terms(weights: DataFrame) -> DataFrame:
+    """Contributions of mutual pairs, with and without self-loops at their ends."""
+    loops = _loops(weights)
     plain = weights.where(F.col("src") != F.col("dst"))
     mutual = plain.select(F.col("src").alias("a"), F.col("dst").alias("b"), F.col("w").alias("w_ab")).join(
         plain.select(F.col("dst").alias("a"), F.col("src").alias("b"), F.col("w").alias("w_ba")), ["a", "b"]
@@ -161,15 +156,18 @@ def _loop_and_pair_terms(weights: DataFrame) -> DataFrame:
     lb = loops.select(F.col("a").alias("b"), F.col("l").alias("lb"))
     m = mutual.join(la, "a", "left").join(lb, "b", "left").fillna(0, ["la", "lb"])
     wab, wba, l_a, l_b = F.col("w_ab"), F.col("w_ba"), F.col("la"), F.col("lb")
-    pair_terms = _as_terms(
+    return _as_terms(
         m,
         loop_mutual=F.sum(l_a * wab * wba),
         exists_pairs=F.sum(F.when(l_a > 0, wab * wba).otherwise(0) + l_a * wab + wab * l_b),
         mutual_products=F.sum(wab * wba),
     )
-    l = F.col("l")
-    loop_terms = _as_terms(loops, loop_cubes=F.sum(l * l * l), loop_squares=F.sum(l * l))
-    # Rotation classes (a, a, c) total l_a * (w_ac + w_ca); they count when that is 3.
+
+
+def _loop_class_terms(weights: DataFrame) -> DataFrame:
+    """Rotation classes (a, a, c): they total l_a * (w_ac + w_ca) and count when that is 3."""
+    loops = _loops(weights)
+    plain = weights.where(F.col("src") != F.col("dst"))
     between = (
         plain.select(F.inline(F.array(
             F.struct(F.col("src").alias("a"), F.col("dst").alias("c"), F.col("w").alias("w")),
@@ -180,8 +178,7 @@ def _loop_and_pair_terms(weights: DataFrame) -> DataFrame:
         .agg(F.sum("w").alias("both"))
         .join(loops, "a")
     )
-    class_terms = _as_terms(between, rotation_loop_classes=F.count(F.when(F.col("l") * F.col("both") == 3, 1)))
-    return pair_terms.unionByName(loop_terms).unionByName(class_terms)
+    return _as_terms(between, rotation_loop_classes=F.count(F.when(F.col("l") * F.col("both") == 3, 1)))
 
 
 def _open_path_terms(weights: DataFrame) -> DataFrame:
@@ -193,50 +190,49 @@ def _open_path_terms(weights: DataFrame) -> DataFrame:
     plain = weights.where(F.col("src") != F.col("dst"))
     triple = plain.where(F.col("w") == 3)
     single = plain.where(F.col("w") == 1)
-    first_triple = triple.select(F.col("src").alias("a"), F.col("dst").alias("b")).join(
-        single.select(F.col("src").alias("b"), F.col("dst").alias("c")), "b")
-    second_triple = single.select(F.col("src").alias("a"), F.col("dst").alias("b")).join(
-        triple.select(F.col("src").alias("b"), F.col("dst").alias("c")), "b")
+    into = F.col("src").alias("a"), F.col("dst").alias("b")
+    out_of = F.col("src").alias("b"), F.col("dst").alias("c")
+    first_triple = paired_join(triple.select(*into), single.select(*out_of), "b").select("a", "b", "c")
+    second_triple = paired_join(single.select(*into), triple.select(*out_of), "b").select("a", "b", "c")
     paths = first_triple.unionByName(second_triple).where(F.col("a") != F.col("c"))
     closing = plain.select(F.col("src").alias("c"), F.col("dst").alias("a"))
     open_paths = paths.join(closing, ["c", "a"], "left_anti")
     return _as_terms(open_paths, rotation_open_paths=F.count(F.lit(1)))
 
 
-def triangle_counts(edges: DataFrame) -> DataFrame:
-    """Triangle counts of every mode in one row.
+# Each count: its formula over the terms and the functions that compute them.
+_COUNTS = {
+    "simple": ("cycles", (_cycle_terms,)),
+    "walks": ("(loop_cubes + 3 * loop_mutual + 3 * cycle_walks) div 3", (_cycle_terms, _loop_terms, _pair_terms)),
+    "exists": ("(cycle_exists + loop_squares + exists_pairs) div 3", (_cycle_terms, _loop_terms, _pair_terms)),
+    "rotation": ("cycle_rotation + rotation_open_paths + rotation_loop_classes",
+                 (_cycle_terms, _open_path_terms, _loop_class_terms)),
+    "paths": ("walks2 - loop_squares - mutual_products", (_degree_terms, _loop_terms, _pair_terms)),
+    "walks2": ("walks2", (_degree_terms,)),
+    "edge_rows": ("edge_rows", (_row_terms,)),
+}
 
-    Columns: simple, walks, exists, rotation, paths (two-hop paths with x != z) and
+
+def triangle_counts(edges: DataFrame, counts: tuple[str, ...] = tuple(_COUNTS)) -> DataFrame:
+    """Triangle counts in one row, one column per name in ``counts``; only what they need is computed.
+
+    Names: simple, walks, exists, rotation, paths (two-hop paths with x != z) and
     walks2 (all two-hop walks), all with multiplicity where the mode has it, plus
     edge_rows.  The cycles are enumerated once; every other term is a closed form.
     """
-    weights = edge_weights(edges).cache()
-    cycles = directed_cycles(weights)
-    terms = (
-        _cycle_terms(cycles)
-        .unionByName(_degree_terms(weights))
-        .unionByName(_loop_and_pair_terms(weights))
-        .unionByName(_open_path_terms(weights))
-    )
-    t = {name: F.col(name) for name in _TERMS}
-    totals = terms.agg(*[F.sum(c).alias(n) for n, c in t.items()])
-    return totals.select(
-        F.col("cycles").cast("bigint").alias("simple"),
-        F.expr("(loop_cubes + 3 * loop_mutual + 3 * cycle_walks) div 3").cast("bigint").alias("walks"),
-        F.expr("(cycle_exists + loop_squares + exists_pairs) div 3").cast("bigint").alias("exists"),
-        (F.col("cycle_rotation") + F.col("rotation_open_paths") + F.col("rotation_loop_classes")).cast("bigint").alias("rotation"),
-        (F.col("walks2") - F.col("loop_squares") - F.col("mutual_products")).cast("bigint").alias("paths"),
-        F.col("walks2").cast("bigint").alias("walks2"),
-        F.col("edge_rows").cast("bigint").alias("edge_rows"),
-    )
+    weights = _stored_weights(edges)
+    parts = dict.fromkeys(part for name in counts for part in _COUNTS[name][1])
+    terms = reduce(DataFrame.unionByName, [part(weights) for part in parts])
+    totals = terms.agg(*[F.sum(t).alias(t) for t in _TERMS])
+    return totals.select(*[F.expr(_COUNTS[name][0]).cast("bigint").alias(name) for name in counts])
 
 
 def triangle_count(edges: DataFrame, mode: str = "simple") -> int:
     """The count of one mode as a Python int (one small aggregate row is collected)."""
-    return int(triangle_counts(edges).select(mode).first()[0])
+    return int(triangle_counts(edges, (mode,)).first()[0])
 
 
-def two_hop_paths(edges: DataFrame, backtrack: bool = False) -> DataFrame:
+def two_hop_paths(edges: DataFrame, backtrack: bool = False, paths_per_task: int = PAIRS_PER_TASK) -> DataFrame:
     """Every two-hop path (x, y, z) over edge rows, multiplicities multiplied.
 
     Without ``backtrack`` paths x -> y -> x are dropped.  The result is as large as
@@ -244,10 +240,22 @@ def two_hop_paths(edges: DataFrame, backtrack: bool = False) -> DataFrame:
     """
     first = edges.select(F.col("src").alias("x"), F.col("dst").alias("y"))
     second = edges.select(F.col("src").alias("y"), F.col("dst").alias("z"))
-    paths = first.join(second, "y").select("x", "y", "z")
+    paths = paired_join(first, second, "y", paths_per_task).select("x", "y", "z")
     return paths if backtrack else paths.where(F.col("x") != F.col("z"))
 
 
+def two_hop_walk_counts(edges: DataFrame, walks_per_task: int = PAIRS_PER_TASK) -> DataFrame:
+    """(x, z, walks): two-hop walks between every two ids, walks back to the start included.
+
+    Repeated edges multiply.  Pairs are joined with their repeat counts, so repeats cost no rows.
+    """
+    weights = _stored_weights(edges)
+    first = weights.select(F.col("src").alias("x"), F.col("dst").alias("y"), F.col("w").alias("w_xy"))
+    second = weights.select(F.col("src").alias("y"), F.col("dst").alias("z"), F.col("w").alias("w_yz"))
+    walks = paired_join(first, second, "y", walks_per_task)
+    return walks.groupBy("x", "z").agg(F.sum(F.col("w_xy") * F.col("w_yz")).alias("walks"))
+
+
 def rotation_triangles(paths: DataFrame) -> DataFrame:
     """The rotation count over materialised paths: keys emitted exactly 3 times, div 3.
 
@@ -277,7 +285,7 @@ def colour_sampled_triangles(edges: DataFrame, colours: int = 4, seed: int = 42)
     def colour(node):
         return F.pmod(F.xxhash64(F.lit(seed), node), F.lit(colours))
 
-    kept = e.where(colour(F.col("src")) == colour(F.col("dst"))).cache()
+    kept = stored(e.where(colour(F.col("src")) == colour(F.col("dst"))), "sampled-edges")
     cycles = directed_cycles(edge_weights(kept))
     counted = cycles.agg(F.count(F.lit(1)).alias("sampled_triangles"))
     sized = kept.agg(F.count(F.lit(1)).alias("kept_edges"))

@@ -203,3 +203,13 @@ def follow_back_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 def follow_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten accounts to follow per account, by how many of its followees follow them."""
     return graph.follow_suggestions(follow_edges(spark, data_dir), top=10)
+
+
+def audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten accounts per followed account whose followers overlap most with its own."""
+    return graph.audience_overlap(follow_edges(spark, data_dir), top=10)
+
+
+def mutual_follow_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of accounts connected through mutual follows."""
+    return graph.mutual_follow_groups(follow_edges(spark, data_dir))

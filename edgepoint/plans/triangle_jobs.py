@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from edgepoint.operators import triangles as tri
 from edgepoint.operators.graph import max_filter
 from edgepoint.plans.follow_graph import DEFAULT_MAX_ID, follow_edges
-from edgepoint.session import fresh_dir
+from edgepoint.session import fresh_dir, stored
 from edgepoint.sources.text import read_delimited, write_delimited
 
 # Id cap of the shuffle-join triangle job.
@@ -26,7 +26,8 @@ SAMPLE_COLOURS = 4
 def run_two_hop_paths(edges: DataFrame, output_path: str, max_id: int | None = None) -> DataFrame:
     """Write the x != z two-hop paths of the capped graph as 'x,y,z' lines; return them read back."""
     spark = edges.sparkSession
-    write_delimited(tri.two_hop_paths(max_filter(edges, max_id)), output_path)
+    kept = stored(max_filter(edges, max_id).select("src", "dst"), "kept-edges")
+    write_delimited(tri.two_hop_paths(kept), output_path)
     return read_delimited(spark, output_path, "x bigint, y bigint, z bigint")
 
 
@@ -64,22 +65,23 @@ def triangle_rotation_job(spark: SparkSession, data_dir: str, max_id: int = DEFA
 
 def triangle_walks_job(spark: SparkSession, data_dir: str, max_id: int = WALKS_MAX_ID) -> DataFrame:
     """Closed three-step walks over the capped edge multiset (trace(A^3) div 3) and all two-hop walks."""
-    counts = tri.triangle_counts(max_filter(follow_edges(spark, data_dir), max_id))
-    return counts.select("walks2", "walks").toDF("walks", "triangles")
+    counts = tri.triangle_counts(max_filter(follow_edges(spark, data_dir), max_id), ("walks2", "walks"))
+    return counts.toDF("walks", "triangles")
 
 
 def triangle_exists_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two-hop walks with at least one closing edge, div 3, over the uncapped graph."""
-    return tri.triangle_counts(follow_edges(spark, data_dir)).select(F.col("exists").alias("triangles"))
+    return tri.triangle_counts(follow_edges(spark, data_dir), ("exists",)).toDF("triangles")
 
 
 def triangle_count_simple(spark: SparkSession, data_dir: str, max_id: int | None = None) -> DataFrame:
     """Distinct directed 3-cycles, ignoring repeated edges and self-follows."""
-    edges = follow_edges(spark, data_dir)
-    if max_id is not None:
-        edges = max_filter(edges, max_id)
-    listed = tri.triangles_list(edges)
-    return listed.agg(F.count(F.lit(1)).alias("triangles"))
+    return tri.triangle_counts(max_filter(follow_edges(spark, data_dir), max_id), ("simple",)).toDF("triangles")
+
+
+def two_hop_walks(spark: SparkSession, data_dir: str, max_id: int | None = None) -> DataFrame:
+    """How many two-hop follow walks lead from each account to each other, walks back to it included."""
+    return tri.two_hop_walk_counts(max_filter(follow_edges(spark, data_dir), max_id))
 
 
 def triangles_list(spark: SparkSession, data_dir: str, all_rotations: bool = False) -> DataFrame:
