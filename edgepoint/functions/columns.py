@@ -56,25 +56,3 @@ def finite_double_or_null(text: Column, pattern: str = DECIMAL_NUMBER) -> Column
 def seed_digest(seed, *parts: Column) -> Column:
     """md5 hex digest of ``seed:part1:part2...``: a partition-independent random order."""
     return F.md5(F.concat_ws(":", F.lit(str(seed)), *[p.cast("string") for p in parts]))
-
-
-def squared_distance(features: list[Column], centre: list[float]) -> Column:
-    """Squared Euclidean distance from unrolled coordinates to a constant centre."""
-    terms = [(f - F.lit(float(c))) * (f - F.lit(float(c))) for f, c in zip(features, centre)]
-    total = terms[0]
-    for t in terms[1:]:
-        total = total + t
-    return total
-
-
-def nearest(features: list[Column], centres: list[list[float]]) -> tuple[Column, Column]:
-    """(index, squared distance) of the nearest centre; ties go to the lowest index.
-
-    ``array_position`` returns the first occurrence of the minimum, which is the
-    tie rule; both functions are code-generated.
-    """
-    if len(centres) == 1:
-        return F.lit(0), squared_distance(features, centres[0])
-    dists = F.array(*[squared_distance(features, c) for c in centres])
-    best = F.array_min(dists)
-    return (F.array_position(dists, best) - 1).cast("int"), best

@@ -7,13 +7,11 @@ mean of its points and an empty cluster keeps its centre; the shift is the sum o
 squared centre moves; steps repeat until shift <= tolerance, at least once and at
 most ``max_iter`` times.  Scores use the points reassigned to the final centres.
 
-Plan: the points are cached once.  Every iteration is a single aggregation over
-them that serves all unfinished fits together: each point computes its nearest
-centre for every fit (code-generated array expressions over centres inlined as
-literals), emits one (fit, cluster) row per fit, and the per-cluster coordinate
-sums and counts aggregate partially inside each task.  Only those sums, at most
-the total number of centres, reach the driver, which moves the centres and
-decides convergence.  No point is ever shuffled.
+Plan: callers cache the points.  Every iteration is a single pass over them that
+serves all unfinished fits together: each task takes its points in Arrow batches,
+finds the nearest centres with NumPy and adds up count, coordinates and error per
+cluster.  Only those sums, at most the total number of centres per task, are
+shuffled and reach the driver, which moves the centres and decides convergence.
 """
 
 from __future__ import annotations
@@ -22,17 +20,16 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, StructType
 
-from edgepoint.functions.columns import nearest, seed_digest
+from edgepoint.functions.columns import seed_digest
 
 DEFAULT_TOLERANCE = 0.5
 DEFAULT_MAX_ITER = 100
 DEFAULT_SEED = 42
-# Above this many dimensions the nearest-centre search runs as NumPy over Arrow
-# batches (one distance matrix per batch) instead of inlined column expressions.
-MAX_INLINE_DIMS = 8
 
 
 @dataclass
@@ -48,10 +45,6 @@ class Fit:
     sse: float | None = None
 
 
-def _features(cols: list[str]) -> list[Column]:
-    return [F.col(c).cast("double") for c in cols]
-
-
 def pick_seeds(points: DataFrame, k: int, id_cols: list[str], feature_cols: list[str],
                seed: int = DEFAULT_SEED) -> list[list[float]]:
     """The ``k`` starting centres: least md5 of ``seed:id...``, ties by id.
@@ -76,74 +69,49 @@ def seed_table(points: DataFrame, k: int, id_col: str, feature_cols: list[str],
     """(cluster, id, features...) of the seeds, cluster numbered in digest order."""
     digest = seed_digest(seed, F.col(id_col))
     best = points.select(digest.alias("_digest"), id_col, *feature_cols).orderBy("_digest", id_col).limit(k)
-    from pyspark.sql import Window
-
     order = Window.orderBy("_digest", id_col)
     return best.select((F.row_number().over(order) - 1).cast("int").alias("cluster"), id_col, *feature_cols)
 
 
-def _cluster_sums(points: DataFrame, feature_cols: list[str], fits: dict) -> dict:
-    """{(fit key, cluster): (count, [sums])} for one assignment pass over all given fits."""
-    keys = list(fits)
-    if len(feature_cols) > MAX_INLINE_DIMS:
-        partial = _batch_partial_sums(points, feature_cols, [fits[k].centres for k in keys])
-    else:
-        feats = _features(feature_cols)
-        choices = []
-        for i, key in enumerate(keys):
-            cluster, _ = nearest(feats, fits[key].centres)
-            choices.append(F.struct(F.lit(i).alias("_fit"), cluster.alias("_cluster")))
-        partial = points.select(*[f.alias(f"_x{j}") for j, f in enumerate(feats)], F.inline(F.array(*choices)))
-        partial = partial.select("_fit", "_cluster", F.lit(1).cast("bigint").alias("_n"),
-                                 *[F.col(f"_x{j}").alias(f"_s{j}") for j in range(len(feature_cols))])
-    aggs = [F.sum("_n").alias("_n")] + [F.sum(f"_s{j}").alias(f"_s{j}") for j in range(len(feature_cols))]
-    rows = partial.groupBy("_fit", "_cluster").agg(*aggs).collect()
-    out = {}
-    for r in rows:
-        out[(keys[r["_fit"]], r["_cluster"])] = (int(r["_n"]), [float(r[f"_s{j}"]) for j in range(len(feature_cols))])
-    return out
-
-
-def _nearest_numpy(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _nearest(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(index, squared distance) of the nearest centre per row; ties to the lowest index."""
-    d = ((x[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-    idx = d.argmin(axis=1)
-    return idx, d[np.arange(len(x)), idx]
-
-
-def _batch_partial_sums(points: DataFrame, feature_cols: list[str], centre_sets: list) -> DataFrame:
-    """Per Arrow batch and fit: counts and coordinate sums per nearest cluster."""
-    dims = len(feature_cols)
-    sets = [np.asarray(c, dtype="float64") for c in centre_sets]
-    schema = "_fit int, _cluster int, _n bigint, " + ", ".join(f"_s{j} double" for j in range(dims))
-
-    def partials(batches):
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x = pdf[feature_cols].to_numpy(dtype="float64")
-            for i, centres in enumerate(sets):
-                idx, _ = _nearest_numpy(x, centres)
-                k = len(centres)
-                n = np.bincount(idx, minlength=k)
-                sums = np.zeros((k, dims))
-                np.add.at(sums, idx, x)
-                used = np.nonzero(n)[0]
-                out = pd.DataFrame({"_fit": i, "_cluster": used.astype("int32"), "_n": n[used].astype("int64")})
-                for j in range(dims):
-                    out[f"_s{j}"] = sums[used, j]
-                yield out
-
-    return points.select(*[F.col(c).cast("double") for c in feature_cols]).mapInPandas(partials, schema)
+    d = np.stack([((x - c) ** 2).sum(axis=1) for c in centres])
+    return d.argmin(axis=0).astype("int32"), d.min(axis=0)
+
+
+def _cluster_sums(points: DataFrame, feature_cols: list[str], centre_sets: dict) -> dict:
+    """{(key, cluster): (count, error, [coordinate sums])} of each non-empty cluster, in one pass for all centre sets."""
+    keys = list(centre_sets)
+    sets = [np.asarray(centre_sets[k], dtype="float64") for k in keys]
+    names = ["_n", "_sse", *[f"_s{j}" for j in range(len(feature_cols))]]
+
+    def totals(batches):
+        sums = [np.zeros((len(centres), len(names))) for centres in sets]
+        for batch in batches:
+            x = batch.to_numpy(dtype="float64")
+            for centres, total in zip(sets, sums):
+                cluster, error = _nearest(x, centres)
+                for j, weights in enumerate((None, error, *x.T)):
+                    total[:, j] += np.bincount(cluster, weights, minlength=len(centres))
+        for i, total in enumerate(sums):
+            rows = pd.DataFrame(total, columns=names)
+            rows.insert(0, "_cluster", range(len(rows)))
+            rows.insert(0, "_fit", i)
+            yield rows[rows["_n"] > 0]
+
+    schema = "_fit int, _cluster int, " + ", ".join(f"{c} double" for c in names)
+    features = points.select(*[F.col(c).cast("double") for c in feature_cols])
+    rows = features.mapInPandas(totals, schema).groupBy("_fit", "_cluster").agg(*[F.sum(c) for c in names]).collect()
+    return {(keys[fit], cluster): (int(n), sse, sums) for fit, cluster, n, sse, *sums in rows}
 
 
 def lloyd_step(points: DataFrame, feature_cols: list[str], fits: dict) -> None:
     """One assignment and update for every fit in ``fits`` (mutated in place)."""
-    sums = _cluster_sums(points, feature_cols, fits)
+    sums = _cluster_sums(points, feature_cols, {key: fit.centres for key, fit in fits.items()})
     for key, fit in fits.items():
         moved, sizes, new_centres = [], [], []
         for c, old in enumerate(fit.centres):
-            n, s = sums.get((key, c), (0, None))
+            n, _, s = sums.get((key, c), (0, 0.0, None))
             centre = [v / n for v in s] if n else list(old)
             moved.append(sum((a - b) * (a - b) for a, b in zip(centre, old)))
             sizes.append(n)
@@ -171,37 +139,38 @@ def fit_all(points: DataFrame, feature_cols: list[str], starts: dict, tolerance:
 
 def score(points: DataFrame, feature_cols: list[str], fits: dict) -> dict:
     """{fit key: sse} over points reassigned to each fit's centres, in one pass."""
-    keys = list(fits)
-    if len(feature_cols) > MAX_INLINE_DIMS:
-        sets = [np.asarray(fits[k].centres, dtype="float64") for k in keys]
-
-        def errors(batches):
-            for pdf in batches:
-                if pdf.empty:
-                    continue
-                x = pdf[feature_cols].to_numpy(dtype="float64")
-                yield pd.DataFrame({"_fit": list(range(len(sets))),
-                                    "_sse": [float(_nearest_numpy(x, c)[1].sum()) for c in sets]})
-
-        rows = (
-            points.select(*[F.col(c).cast("double") for c in feature_cols])
-            .mapInPandas(errors, "_fit int, _sse double")
-            .groupBy("_fit").agg(F.sum("_sse").alias("_sse"))
-            .collect()
-        )
-        found = {r["_fit"]: float(r["_sse"]) for r in rows}
-        return {k: found.get(i, 0.0) for i, k in enumerate(keys)}
-    feats = _features(feature_cols)
-    sums = [F.sum(nearest(feats, fits[k].centres)[1]).alias(f"_sse{i}") for i, k in enumerate(keys)]
-    row = points.agg(*sums).first()
-    return {k: float(row[f"_sse{i}"] or 0.0) for i, k in enumerate(keys)}
+    errors = dict.fromkeys(fits, 0.0)
+    for (key, _), (_, sse, _) in _cluster_sums(points, feature_cols, {k: f.centres for k, f in fits.items()}).items():
+        errors[key] += sse
+    return errors
+
+
+def assign_all(points: DataFrame, feature_cols: list[str], centre_sets: dict[int, list], keep: list[str]) -> DataFrame:
+    """Every point once per centre set: k (the set's key), ``keep`` columns, cluster and squared distance."""
+    sets = {k: np.asarray(centres, dtype="float64") for k, centres in centre_sets.items()}
+    features = [f"_x{j}" for j in range(len(feature_cols))]
+    given = points.select(*keep, *[F.col(c).cast("double").alias(x) for c, x in zip(feature_cols, features)])
+    schema = StructType().add("k", IntegerType())
+    for c in keep:
+        schema.add(given.schema[c])
+    schema.add("cluster", IntegerType()).add("distance", DoubleType())
+
+    def label(batches):
+        for batch in batches:
+            x = np.column_stack([batch.column(c).to_numpy(zero_copy_only=False) for c in features])
+            for k, centres in sets.items():
+                cluster, distance = _nearest(x, centres)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(x), k, "int32")), *[batch.column(c) for c in keep], pa.array(cluster), pa.array(distance)],
+                    names=["k", *keep, "cluster", "distance"])
+
+    return given.mapInArrow(label, schema)
 
 
 def assign(points: DataFrame, feature_cols: list[str], centres: list[list[float]],
            keep: list[str]) -> DataFrame:
     """``keep`` columns plus cluster and distance (squared) to the nearest centre."""
-    cluster, dist = nearest(_features(feature_cols), centres)
-    return points.select(*keep, cluster.alias("cluster"), dist.alias("distance"))
+    return assign_all(points, feature_cols, {0: centres}, keep).drop("k")
 
 
 def cluster_summary(points: DataFrame, feature_cols: list[str], centres: list[list[float]]) -> DataFrame:
@@ -209,21 +178,10 @@ def cluster_summary(points: DataFrame, feature_cols: list[str], centres: list[li
 
     Clusters without points still appear, with size 0 and their centre.
     """
-    spark = points.sparkSession
-    assigned = assign(points, feature_cols, centres, keep=[])
-    stats = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"), F.sum("distance").alias("sse"))
-    centre_rows = [(i, *[float(v) for v in c]) for i, c in enumerate(centres)]
-    schema = "cluster int, " + ", ".join(f"{c} double" for c in feature_cols)
-    centre_df = spark.createDataFrame(centre_rows, schema)
-    return (
-        centre_df.join(F.broadcast(stats), "cluster", "left")
-        .select(
-            "cluster",
-            *feature_cols,
-            F.coalesce("size", F.lit(0)).cast("bigint").alias("size"),
-            F.coalesce("sse", F.lit(0.0)).alias("sse"),
-        )
-    )
+    sums = _cluster_sums(points, feature_cols, {0: centres})
+    rows = [(c, *map(float, centre), *sums.get((0, c), (0, 0.0))[:2]) for c, centre in enumerate(centres)]
+    schema = "cluster int, " + ", ".join(f"{c} double" for c in feature_cols) + ", size bigint, sse double"
+    return points.sparkSession.createDataFrame(rows, schema)
 
 
 def sweep(points: DataFrame, feature_cols: list[str], ks: list[int], id_cols: list[str],
@@ -232,20 +190,16 @@ def sweep(points: DataFrame, feature_cols: list[str], ks: list[int], id_cols: li
     """Fit every K of ``ks`` together; returns {k: Fit} with ``sse`` attached.
 
     Seeds of a smaller K are the first seeds of the largest K, so one top-k pass
-    picks them all.  Raises ValueError when a K exceeds the point count.
+    picks them all.  Every step reads ``points``, so cache them first.  Raises ValueError when a K exceeds the point count.
     """
     ks = sorted(set(int(k) for k in ks))
     if not ks:
         return {}
-    cached = points.select(*id_cols, *feature_cols).persist()
-    try:
-        seeds = pick_seeds(cached, max(ks), id_cols, feature_cols, seed)
-        fits = fit_all(cached, feature_cols, {k: seeds[:k] for k in ks}, tolerance, max_iter)
-        for k, sse in score(cached, feature_cols, fits).items():
-            fits[k].sse = sse
-        return fits
-    finally:
-        cached.unpersist()
+    seeds = pick_seeds(points, max(ks), id_cols, feature_cols, seed)
+    fits = fit_all(points, feature_cols, {k: seeds[:k] for k in ks}, tolerance, max_iter)
+    for k, sse in score(points, feature_cols, fits).items():
+        fits[k].sse = sse
+    return fits
 
 
 def elbow(curve: list[tuple[int, float]]) -> int | None:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgepoint.operators import kmeans as km
-from edgepoint.session import fresh_dir
+from edgepoint.session import fresh_dir, held
 from edgepoint.sources import incidents as inc
 from edgepoint.sources import points as pts
 from edgepoint.sources.tables import read_table
@@ -41,20 +41,19 @@ def _curve_df(spark: SparkSession, fits: dict) -> DataFrame:
 
 def write_members(points: DataFrame, centres: list[list[float]], path: str, id_cols: list[str]) -> None:
     """Write the points of each cluster to their own folder (``cluster=<n>``)."""
-    km.assign(points, COORDS, centres, keep=[*id_cols, *COORDS]).drop("distance").write.mode(
-        "errorifexists").partitionBy("cluster").parquet(path)
+    members = km.assign(points, COORDS, centres, keep=[*id_cols, *COORDS]).drop("distance")
+    # Rebalancing gives each cluster few files, and a large one several tasks.
+    members.hint("rebalance", "cluster").write.mode("errorifexists").partitionBy("cluster").parquet(path)
 
 
 def run_sweep(points: DataFrame, output_path: str | None, ks=SWEEP_KS, id_cols=("id",),
               tolerance: float = km.DEFAULT_TOLERANCE, written_k: int | None = WRITTEN_K) -> DataFrame:
     """Fit every K, write the members of ``written_k``, return (k, iterations, sse)."""
-    spark = points.sparkSession
-    cached = points.persist()
-    fits = km.sweep(cached, COORDS, list(ks), list(id_cols), tolerance=tolerance)
-    if output_path is not None and written_k in fits:
-        write_members(cached, fits[written_k].centres, output_path, list(id_cols))
-    cached.unpersist()
-    return _curve_df(spark, fits)
+    with held(points.select(*id_cols, *COORDS)) as cached:
+        fits = km.sweep(cached, COORDS, list(ks), list(id_cols), tolerance=tolerance)
+        if output_path is not None and written_k in fits:
+            write_members(cached, fits[written_k].centres, output_path, list(id_cols))
+    return _curve_df(points.sparkSession, fits)
 
 
 def kmeans_sweep_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,15 +94,10 @@ def run_sweep_assignments(points: DataFrame, ks: list[int], output_path: str,
     """Fit each K on lenient points and write every point's cluster per K, partitioned by k and cluster."""
     spark = points.sparkSession
     id_cols = ["line_id", "point_no"]
-    cached = points.select(*id_cols, *COORDS).persist()
-    fits = km.sweep(cached, COORDS, ks, id_cols, tolerance=tolerance)
-    per_k = None
-    for k, fit in sorted(fits.items()):
-        assigned = km.assign(cached, COORDS, fit.centres, keep=id_cols).select(
-            F.lit(k).cast("int").alias("k"), *id_cols, "cluster")
-        per_k = assigned if per_k is None else per_k.unionByName(assigned)
-    per_k.write.mode("errorifexists").partitionBy("k", "cluster").parquet(output_path)
-    cached.unpersist()
+    with held(points.select(*id_cols, *COORDS)) as cached:
+        fits = km.sweep(cached, COORDS, ks, id_cols, tolerance=tolerance)
+        assigned = km.assign_all(cached, COORDS, {k: fit.centres for k, fit in fits.items()}, keep=id_cols).drop("distance")
+        assigned.hint("rebalance", "k", "cluster").write.mode("errorifexists").partitionBy("k", "cluster").parquet(output_path)
     return spark.read.parquet(output_path).select("k", "line_id", "point_no", "cluster")
 
 
@@ -133,6 +127,24 @@ def incidents_to_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_sweep(points, f"{out}/members")
 
 
+def run_cluster_profile(lines: DataFrame, k: int = WRITTEN_K) -> DataFrame:
+    """Incidents and arrests per cluster and primary type, for the located lines among ``lines``.
+
+    Lines with a location that are no full record count under the null type.
+    """
+    located = pts.extract_coordinates(lines).select(F.col("line_id").alias("id"), *COORDS)
+    clusters = km.assign(located, COORDS, fit_one(located, k).centres, keep=["id"])
+    records, _ = inc.parse_incident_records(lines)
+    typed = clusters.join(records.select(F.col("line_id").alias("id"), "primary_type", "arrest"), "id", "left")
+    return typed.groupBy("cluster", "primary_type").agg(
+        F.count(F.lit(1)).alias("incidents"), F.count_if(F.col("arrest")).alias("arrests"))
+
+
+def incident_cluster_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which kinds of incident, with how many arrests, make up each cluster of incident locations."""
+    return run_cluster_profile(read_table(spark, data_dir, "incident_lines"))
+
+
 def kmeans_seeds(spark: SparkSession, data_dir: str, k: int = DEFAULT_SEED_K, seed: int = km.DEFAULT_SEED) -> DataFrame:
     """The k starting centres picked by seeded digest order."""
     points = coordinate_points(spark, data_dir)
@@ -143,42 +155,38 @@ def kmeans_seeds(spark: SparkSession, data_dir: str, k: int = DEFAULT_SEED_K, se
     return seeds
 
 
-def _seed_centres(spark: SparkSession, data_dir: str, k: int = DEFAULT_SEED_K) -> tuple[DataFrame, list]:
-    points = coordinate_points(spark, data_dir).persist()
-    return points, km.pick_seeds(points, k, ["id"], COORDS)
-
-
 def kmeans_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearest seed centre (k = 10) and its squared distance for every point."""
-    points, centres = _seed_centres(spark, data_dir)
+    points = coordinate_points(spark, data_dir)
+    centres = km.pick_seeds(points, DEFAULT_SEED_K, ["id"], COORDS)
     return km.assign(points, COORDS, centres, keep=["id"])
 
 
 def kmeans_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """One k-means update from the k = 10 seeds: sizes, new centres and how far each moved."""
-    points, centres = _seed_centres(spark, data_dir)
+    points = coordinate_points(spark, data_dir)
+    centres = km.pick_seeds(points, DEFAULT_SEED_K, ["id"], COORDS)
     fit = km.fit_all(points, COORDS, {0: centres}, tolerance=float("inf"), max_iter=1)[0]
     rows = [(c, fit.last_sizes[c], *fit.centres[c], fit.last_moves[c]) for c in range(len(centres))]
-    points.unpersist()
     return spark.createDataFrame(rows, "cluster int, size bigint, latitude double, longitude double, moved double")
 
 
-def _fit_one(spark: SparkSession, points: DataFrame, k: int):
-    cached = points.persist()
-    fit = km.sweep(cached, COORDS, [k], ["id"])[k]
-    return cached, fit
+def fit_one(points: DataFrame, k: int) -> km.Fit:
+    """The k-means fit of (id, latitude, longitude) points for one K."""
+    with held(points.select("id", *COORDS)) as cached:
+        return km.sweep(cached, COORDS, [k], ["id"])[k]
 
 
 def kmeans_fit(spark: SparkSession, data_dir: str, k: int = DEFAULT_FIT_K) -> DataFrame:
     """Final centres of one fit with the size and error of each cluster."""
-    points, fit = _fit_one(spark, coordinate_points(spark, data_dir), k)
+    points = coordinate_points(spark, data_dir)
+    fit = fit_one(points, k)
     return km.cluster_summary(points, COORDS, fit.centres)
 
 
 def kmeans_trace(spark: SparkSession, data_dir: str, k: int = DEFAULT_FIT_K) -> DataFrame:
     """Shift of the centres at each step of one fit."""
-    points, fit = _fit_one(spark, coordinate_points(spark, data_dir), k)
-    points.unpersist()
+    fit = fit_one(coordinate_points(spark, data_dir), k)
     rows = [(i + 1, s) for i, s in enumerate(fit.shifts)]
     return spark.createDataFrame(rows, "iteration int, shift double")
 
@@ -188,8 +196,7 @@ def incident_clusters_assign(spark: SparkSession, data_dir: str, k: int = DEFAUL
 
     The fitted centres are saved as a model table first and read back for labelling.
     """
-    points, fit = _fit_one(spark, coordinate_points(spark, data_dir), k)
-    points.unpersist()
+    fit = fit_one(coordinate_points(spark, data_dir), k)
     model_path = fresh_dir(spark, "incident-model")
     rows = [(c, *centre) for c, centre in enumerate(fit.centres)]
     spark.createDataFrame(rows, "cluster int, latitude double, longitude double").write.parquet(model_path)
@@ -213,9 +220,8 @@ def kmeans_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     cols = [f"f{i}" for i in range(dims)]
     points = vectors.where((F.size("v") == dims) & finite).select("id", *[F.col("v").getItem(i).alias(c)
                                                                            for i, c in enumerate(cols)])
-    cached = points.persist()
-    fits = km.sweep(cached, cols, SWEEP_KS, ["id"])
-    cached.unpersist()
+    with held(points) as cached:
+        fits = km.sweep(cached, cols, SWEEP_KS, ["id"])
     return _curve_df(spark, fits)
 
 
@@ -226,12 +232,12 @@ def kmeans_best_of_restarts(spark: SparkSession, data_dir: str, k: int = RESTART
     Returns one row per cluster of the best fit, with the seed that produced it and
     the error of every restart as an array for comparison.
     """
-    points = coordinate_points(spark, data_dir).select("id", *COORDS).persist()
-    starts = {s: km.pick_seeds(points, k, ["id"], COORDS, seed=s) for s in seeds}
-    fits = km.fit_all(points, COORDS, starts)
-    errors = km.score(points, COORDS, fits)
-    best = min(errors, key=lambda s: (errors[s], s))
-    summary = km.cluster_summary(points, COORDS, fits[best].centres)
+    with held(coordinate_points(spark, data_dir).select("id", *COORDS)) as points:
+        starts = {s: km.pick_seeds(points, k, ["id"], COORDS, seed=s) for s in seeds}
+        fits = km.fit_all(points, COORDS, starts)
+        errors = km.score(points, COORDS, fits)
+        best = min(errors, key=lambda s: (errors[s], s))
+        summary = km.cluster_summary(points, COORDS, fits[best].centres)
     return summary.select(
         F.lit(best).alias("seed"), "cluster", *COORDS, "size", "sse",
         F.lit(errors[best]).alias("total_sse"),
@@ -242,10 +248,10 @@ def kmeans_best_of_restarts(spark: SparkSession, data_dir: str, k: int = RESTART
 def cluster_count_choice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The elbow K over the K values of k_lines and that fit's clusters."""
     ks = [r.k for r in k_values(spark, data_dir).collect()]
-    points = coordinate_points(spark, data_dir).select("id", *COORDS).persist()
-    fits = km.sweep(points, COORDS, ks, ["id"])
-    chosen = km.elbow([(k, f.sse) for k, f in fits.items()])
-    summary = km.cluster_summary(points, COORDS, fits[chosen].centres)
+    with held(coordinate_points(spark, data_dir).select("id", *COORDS)) as points:
+        fits = km.sweep(points, COORDS, ks, ["id"])
+        chosen = km.elbow([(k, f.sse) for k, f in fits.items()])
+        summary = km.cluster_summary(points, COORDS, fits[chosen].centres)
     return summary.select(F.lit(chosen).cast("int").alias("chosen_k"), "cluster", *COORDS, "size")
 
 

@@ -120,17 +120,26 @@ def follower_rank_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_follower_counts_malformed(spark: SparkSession, input_path: str, output_path: str,
                                   fmt: str = "parquet") -> DataFrame:
-    """Count followers from whole lines, malformed lines under a null key; write '(key,count)' lines."""
+    """Count followers from whole lines, malformed lines under a null key; write '(key,count)' lines.
+
+    Returns the written lines read back: line, user_id, followers.
+    """
     keys = edge_src.line_follow_keys(read_lines(spark, input_path, fmt))
     counts = keys.groupBy("user_id").agg(F.count(F.lit(1)).alias("followers"))
     write_tuples(counts, output_path)
-    return read_tuples(spark, output_path).select(F.col("key").alias("user_id"), F.col("value").alias("followers"))
+    return read_tuples(spark, output_path).toDF("line", "user_id", "followers")
 
 
 def follower_counts_malformed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Followers per second field of whole lines, malformed lines counted under a null key."""
     return run_follower_counts_malformed(spark, f"{data_dir.rstrip('/')}/follow_lines.parquet",
-                                         fresh_dir(spark, "follower-counts-malformed"))
+                                         fresh_dir(spark, "follower-counts-malformed")).drop("line")
+
+
+def follower_counts_text_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follower counts written as '(key,count)' lines and read back, each with its line."""
+    return run_follower_counts_malformed(spark, f"{data_dir.rstrip('/')}/follow_lines.parquet",
+                                         fresh_dir(spark, "follower-counts-text"))
 
 
 def follower_count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,11 +81,14 @@ def read_delimited(spark: SparkSession, path: str, schema: str, sep: str = ",")
 
 
 def read_tuples(spark: SparkSession, path: str) -> DataFrame:
-    """(key, value) from '(key,value)' lines; ``MISSING_KEY_TEXT`` reads as null."""
-    text = spark.read.text(path)
-    inner = F.regexp_extract("value", r"^\((.*),([^,]*)\)\z", 1)
-    count = F.regexp_extract("value", r"^\((.*),([^,]*)\)\z", 2)
-    return text.select(
-        F.when(inner == MISSING_KEY_TEXT, F.lit(None)).otherwise(inner.try_cast("bigint")).alias("key"),
-        count.try_cast("bigint").alias("value"),
-    )
+    """(line, key, value) from '(key,value)' lines; ``MISSING_KEY_TEXT`` reads as null.
+
+    A line of any other form fails the job.
+    """
+    line = F.col("value")
+    form = rf"^\(({MISSING_KEY_TEXT}|-?[0-9]+),([0-9]+)\)\z"
+    failure = F.raise_error(F.concat(F.lit("not a (key,count) line: "), line)).cast("boolean")
+    key = F.regexp_extract(line, form, 1)
+    return spark.read.text(path).where(F.when(line.rlike(form), F.lit(True)).otherwise(failure)).select(
+        line.alias("line"), F.when(key != MISSING_KEY_TEXT, key).cast("bigint").alias("key"),
+        F.regexp_extract(line, form, 2).cast("bigint").alias("value"))

@@ -5,8 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from edgepoint.operators.kmeans import cluster_summary, elbow, fit_all, score, sweep
-from edgepoint.functions.columns import nearest
+from edgepoint.operators.kmeans import assign, cluster_summary, elbow, fit_all, score, sweep
 
 SQUARES = [(0, 0), (0, 2), (2, 0), (2, 2), (10, 10), (10, 12), (12, 10), (12, 12)]
 COORDS = ["latitude", "longitude"]
@@ -43,8 +42,7 @@ def test_tolerance_and_reassignment(spark):
 
 def test_ties_and_empty_clusters(spark):
     p = points(spark, [(1, 0)])
-    cluster, _ = nearest([p.latitude, p.longitude], [[0, 0], [2, 0]])
-    assert p.select(cluster).first()[0] == 0
+    assert assign(p, COORDS, [[0, 0], [2, 0]], keep=["id"]).first() == (0, 0, 1.0)
     fit = fit_all(points(spark, SQUARES), COORDS, {0: [[0, 0], [100, 100]]})[0]
     assert fit.centres == [[6.0, 6.0], [100.0, 100.0]]
 
@@ -71,7 +69,7 @@ def test_sweep_matches_numpy_lloyd(spark):
         assert fit.sse == pytest.approx(((xy[:, None, :] - c[None]) ** 2).sum(2).min(1).sum())
 
 
-def test_high_dimensional_path_agrees_with_inline(spark):
+def test_many_dimensions(spark):
     rng = np.random.default_rng(9)
     x = rng.normal(size=(200, 10))
     cols = [f"f{i}" for i in range(10)]
