@@ -38,14 +38,15 @@ _PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 @lru_cache(maxsize=2)
 def encoding(path: str) -> tiktoken.Encoding:
-    """The encoder of a byte-level BPE vocabulary file, without special tokens."""
+    """The encoder of a byte-level BPE vocabulary file; its special tokens keep their own ids."""
     with open(path, encoding="utf-8") as file:
-        vocabulary = json.load(file)["model"]["vocab"]
+        stored = json.load(file)
+    vocabulary, special = stored["model"]["vocab"], {t["content"]: t["id"] for t in stored.get("added_tokens", ())}
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     other = [b for b in range(256) if b not in plain]
     as_byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(other)}
-    ranks = {bytes(as_byte[c] for c in token): i for token, i in vocabulary.items() if not token.startswith("<|")}
-    return tiktoken.Encoding("vocabulary", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens={})
+    ranks = {bytes(as_byte[c] for c in token): i for token, i in vocabulary.items() if token not in special}
+    return tiktoken.Encoding("vocabulary", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens=special)
 
 
 def token_pieces(docs: DataFrame, vocabulary: str | None = None, capacity: int = CAPACITY) -> DataFrame:
@@ -53,16 +54,16 @@ def token_pieces(docs: DataFrame, vocabulary: str | None = None, capacity: int =
 
     ``vocabulary`` is the path of a byte-level BPE file, by default ``byte_bpe_50k.json``
     in the folder that TOKENIZER_DIR names.  ``ids`` holds little-endian 32-bit ids, the
-    document's end id last.  Longer documents are cut so that all pieces but the first
+    document's end id last; a special token that a text spells out gets its own id.  Longer documents are cut so that all pieces but the first
     have ``capacity`` tokens.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).encode_ordinary
+        encode = encoding(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).encode
         end = np.array([END_ID], "<u4").tobytes()
         for part in text_chunks(batches):
             rows = []
             for doc, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
-                ids = np.array(encode(text or ""), "<u4").tobytes() + end
+                ids = np.array(encode(text or "", allowed_special="all"), "<u4").tobytes() + end
                 n = len(ids) // 4
                 cuts = [0, *range((n - 1) % capacity + 1, n + 1, capacity)]
                 rows += [(doc, i, a, b - a, ids[4 * a:4 * b]) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
