@@ -40,10 +40,13 @@ def _flag(field):
 
 def _quoted_fields(line):
     """The fields of a CSV line: a comma separates fields when an even number of double quotes follows it."""
-    parts = F.split(line, '"', -1)
-    outside = lambda part, i: (F.size(parts) - 1 - i) % 2 == 0
-    marked = F.transform(parts, lambda part, i: F.when(outside(part, i), F.replace(part, F.lit(","), F.lit(_FIELD_END))).otherwise(part))
-    return F.split(F.array_join(marked, '"'), _FIELD_END, -1)
+    def fields(parts):
+        outside = lambda i: (F.size(parts) - 1 - i) % 2 == 0
+        marked = F.transform(parts, lambda part, i: F.when(outside(i), F.replace(part, F.lit(","), F.lit(_FIELD_END))).otherwise(part))
+        return F.split(F.array_join(marked, '"'), _FIELD_END, -1)
+
+    # As a lambda argument, the parts are split off once and not again for each of them.
+    return F.transform(F.array(F.split(line, '"', -1)), fields).getItem(0)
 
 
 def split_records(lines: DataFrame, id_col: str = "line_id", value_col: str = "value") -> DataFrame:
