@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from edgepoint.session import lookup_join
+from edgepoint.session import lookup_join, stored
 
 # Digits of a count written in decimal; enough for any 64-bit value.
 _MAX_DIGITS = 19
@@ -39,9 +39,11 @@ def competition_rank(df: DataFrame, key: str, order_key: Column | None = None,
 
     ``order_key`` is a numeric column non-decreasing in the order of ``key``; it only
     places keys into ranges, so it may merge distinct keys.  By default it is ``key``.
+    The rows are written to the shared work folder first, as they are read several times.
     """
     okey = order_key if order_key is not None else F.col(key).cast("double")
-    hist = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).withColumn("_okey", okey).cache()
+    df = stored(df, "to-rank")
+    hist = stored(df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).withColumn("_okey", okey), "rank-histogram")
     probs = [i / buckets for i in range(1, buckets)]
     bounds = sorted(set(hist.approxQuantile("_okey", probs, 1.0 / (4 * buckets)))) if buckets > 1 else []
     bucket = F.lit(0)

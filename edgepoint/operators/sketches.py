@@ -1,21 +1,20 @@
-"""Approximate summaries of the follow graph: distinct counts and heavy hitters.
+"""Summaries of the follow graph: estimated distinct counts and heavy hitters.
 
-Each is a mergeable sketch built inside the tasks and combined afterwards, so the
-shuffle carries sketches rather than rows.
+Each is aggregated inside the tasks and combined afterwards, so the shuffle carries
+sketches or partial counts rather than edge rows.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edgepoint.session import stored
+
 # log2 of the HLL register count: 12 gives about 1.6% relative standard error.
 PER_ACCOUNT_LG_K = 12
 # A finer sketch for table-wide counts: about 0.4% relative standard error.
 TABLE_LG_K = 16
-# Misra-Gries counters kept per task; the count error is at most rows / (counters + 1).
-HEAVY_HITTER_COUNTERS = 2000
 
 
 def approx_distinct_followers(edges: DataFrame, lg_k: int = PER_ACCOUNT_LG_K) -> DataFrame:
@@ -47,46 +46,13 @@ def approx_distinct_edges(edges: DataFrame, lg_k: int = TABLE_LG_K) -> DataFrame
     return both.agg(*[F.max(c).cast("bigint").alias(c) for c in ("edge_rows", "distinct_edges_est", "distinct_ids_est")])
 
 
-def _misra_gries(counts: pd.Series, counters: int) -> pd.Series:
-    """Reduce a count table to at most ``counters`` entries (Misra and Gries, 1982)."""
-    if len(counts) <= counters:
-        return counts
-    cut = counts.nlargest(counters + 1).iloc[-1]
-    reduced = counts - cut
-    return reduced[reduced > 0]
-
-
-def _summaries(column: str, counters: int):
-    def summarize(batches):
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            seen = batch[column].value_counts()
-            summary = summary.add(seen, fill_value=0).astype("int64")
-            if len(summary) > 2 * counters:
-                summary = _misra_gries(summary, counters)
-        summary = _misra_gries(summary, counters)
-        yield pd.DataFrame({"key": summary.index.astype("int64"), "c": summary.values.astype("int64")})
-
-    return summarize
-
-
-def heavy_hitters(edges: DataFrame, share: float = 0.01, counters: int = HEAVY_HITTER_COUNTERS) -> DataFrame:
+def heavy_hitters(edges: DataFrame, share: float = 0.01) -> DataFrame:
     """(user_id, followers_est) for followed ids holding at least ``share`` of all edge rows.
 
-    Each task keeps a Misra-Gries summary of its dst values (Arrow batches through
-    pandas, at most 2 * counters entries at a time); the summaries are added up by
-    key, which undercounts any id by at most rows / (counters + 1).  Every id at or
-    above the share is reported; estimates add half the error bound back.
+    The counts are exact: they are aggregated in each task first, so an id costs one row
+    per task however often it is followed.
     """
-    n = edges.count()
-    slack = n / (counters + 1)
-    merged = (
-        edges.select(F.col("dst").cast("bigint").alias("dst"))
-        .where(F.col("dst").isNotNull())
-        .mapInPandas(_summaries("dst", counters), "key bigint, c bigint")
-        .groupBy("key")
-        .agg(F.sum("c").alias("c"))
-    )
-    return merged.where(F.col("c") >= F.lit(share * n - slack)).select(
-        F.col("key").alias("user_id"), F.round(F.col("c") + F.lit(slack / 2)).cast("bigint").alias("followers_est")
-    )
+    counts = stored(edges.groupBy(F.col("dst").cast("bigint").alias("user_id")).agg(
+        F.count(F.lit(1)).alias("followers_est")), "followed")
+    rows = counts.agg(F.sum("followers_est")).first()[0] or 0
+    return counts.where(F.col("user_id").isNotNull() & (F.col("followers_est") >= F.lit(share * rows)))

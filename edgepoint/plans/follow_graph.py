@@ -17,7 +17,7 @@ from edgepoint.operators import graph
 from edgepoint.operators.sketches import approx_distinct_edges as _approx_edges
 from edgepoint.operators.sketches import approx_distinct_followers as _approx_followers
 from edgepoint.operators.sketches import heavy_hitters
-from edgepoint.session import fresh_dir
+from edgepoint.session import fresh_dir, stored
 from edgepoint.sources import edges as edge_src
 from edgepoint.sources.tables import read_table
 from edgepoint.sources.text import read_delimited, read_lines, read_tuples, write_delimited, write_tuples
@@ -103,7 +103,7 @@ def run_follower_sort(spark: SparkSession, input_path: str, output_path: str, fm
     range-partitioned sort, so part files concatenate in order.
     """
     edges = edge_src.parse_edges(read_lines(spark, input_path, fmt))
-    ranked = fol.rank_followers_as_text(fol.follower_counts(edges)).persist()
+    ranked = stored(fol.rank_followers_as_text(fol.follower_counts(edges)), "ranked")
     write_delimited(ranked.orderBy("rank", "user_id").select("user_id", "followers"), output_path)
     return ranked
 
@@ -176,7 +176,7 @@ def approx_distinct_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def heavy_followed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts named as followed in at least one percent of all edges, with approximate counts."""
+    """Accounts named as followed in at least one percent of all edges, with their counts."""
     return heavy_hitters(follow_edges(spark, data_dir), share=0.01)
 
 

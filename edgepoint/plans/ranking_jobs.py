@@ -13,7 +13,7 @@ from edgepoint.sources.tables import read_table
 DEFAULT_ITERATIONS = 2
 TOP_ACCOUNTS = 100
 TOP_ACCOUNT_ITERATIONS = 10
-# Steps of the quick estimate: the L1 error after t steps is at most 2 * 0.85^t.
+# Steps of the quick estimate.
 APPROX_ITERATIONS = 5
 
 
@@ -48,10 +48,9 @@ def pagerank_top_accounts(spark: SparkSession, data_dir: str, top: int = TOP_ACC
 
 def approx_pagerank_top(spark: SparkSession, data_dir: str, top: int = TOP_ACCOUNTS,
                         iterations: int = APPROX_ITERATIONS) -> DataFrame:
-    """The top accounts after a few PageRank steps, with the L1 error bound of that many steps."""
-    ranks = pr.pagerank(follow_edges(spark, data_dir), iterations)
-    return pr.top_ranked(ranks, top).withColumn(
-        "error_bound", F.lit(2.0 * pr.DAMPING ** iterations)).withColumnRenamed("rank", "rank_est")
+    """The top accounts after a few PageRank steps, with a bound on the error of all ranks together."""
+    ranks, error = pr.pagerank_with_error(follow_edges(spark, data_dir), iterations)
+    return pr.top_ranked(ranks, top).withColumn("error_bound", F.lit(error)).withColumnRenamed("rank", "rank_est")
 
 
 def dangling_mass(spark: SparkSession, data_dir: str) -> DataFrame:

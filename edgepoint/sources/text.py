@@ -30,12 +30,13 @@ def read_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     """(file_no, line_no, value) of every line of the text files in ``path``.
 
-    Files are numbered from 0 by path and lines from 1.  Large files are read in several
+    Files are numbered from 0 by path and lines from 1.  A line ends at a line feed, with
+    or without a carriage return before it.  Large files are read in several
     splits; the lines of each split are counted first, so the numbers do not depend on
     how the files are split.
     """
-    raw = spark.read.text(path).select(
-        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+    raw = spark.read.text(path, lineSep="\n").select(
+        F.regexp_replace("value", r"\r\z", "").alias("value"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("at"))
     # Rows of a split have consecutive numbers in "at", so the first one gives all others their place.
     blocks = raw.groupBy("file", "block").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))

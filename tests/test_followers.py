@@ -62,5 +62,5 @@ def test_sketches_are_close(spark):
     assert row.edge_rows == 6000
     assert abs(row.distinct_edges_est - 3097) <= 0.05 * 3097
     assert abs(row.distinct_ids_est - 3000) <= 0.05 * 3000
-    heavy = {r.user_id: r.followers_est for r in heavy_hitters(edges, share=0.01, counters=50).collect()}
-    assert set(heavy) == {17} and abs(heavy[17] - 3000) <= 0.001 * 6000 + 6000 / 51
+    assert {tuple(r) for r in heavy_hitters(edges, share=0.01).collect()} == {(17, 3000)}
+    assert heavy_hitters(edges.limit(0)).count() == 0

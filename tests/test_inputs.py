@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from edgepoint.operators.pagerank import saved_iteration
+from edgepoint.plans.file_loading import run_load_files
 from edgepoint.plans.follow_graph import run_max_filter
 from edgepoint.sources.edges import parse_edges, parse_edges_strict
 from edgepoint.sources.incidents import incident_duplicates, parse_incident_records
 from edgepoint.sources.text import read_delimited, read_lines, read_text_files
+from run_job import main
 from tests.conftest import lines_df
 
 
@@ -45,6 +47,30 @@ def test_text_and_parquet_input_give_the_same_edges(spark, small_dir, scratch):
     assert got.exceptAll(clean).count() == 0 and clean.exceptAll(got).count() == 0
 
 
+def test_files_load_with_an_account_of_every_line(spark, scratch):
+    os.makedirs(f"{scratch}/in")
+    for name, text in (("1", "1,2 3,4\r\nx\n\n5,6"), ("2", "7,8\rnot a line end 9,10\n")):
+        with open(f"{scratch}/in/{name}", "w", newline="") as f:
+            f.write(text)
+    log = run_load_files(spark, f"{scratch}/in", f"{scratch}/out", "follows")
+    assert {tuple(r) for r in log.collect()} == {(0, 1, 2), (0, 2, 0), (0, 3, 0), (0, 4, 1), (1, 1, 2)}
+    table = lambda name: {tuple(r) for r in spark.read.parquet(f"{scratch}/out/{name}").collect()}
+    assert table("records") == {(0, 1, 1, 1, 2), (0, 1, 2, 3, 4), (0, 4, 1, 5, 6), (1, 1, 1, 7, 8), (1, 1, 6, 9, 10)}
+    assert table("rejected") == {(0, 2, "x"), (0, 3, "")}
+
+
+def test_jobs_run_from_arguments(spark, scratch):
+    os.makedirs(f"{scratch}/in")
+    with open(f"{scratch}/in/lines", "w") as f:
+        f.write("1,2\n3,2\n2,9\n")
+    main(["follower-count", f"{scratch}/in", f"{scratch}/counts"])
+    main(["max-filter", f"{scratch}/in", f"{scratch}/kept", "--max-id", "3"])
+    main(["load-points", f"{scratch}/in", f"{scratch}/points"])
+    read = lambda name: {r.value for r in spark.read.text(f"{scratch}/{name}").collect()}
+    assert read("counts") == {"2,2", "9,1"} and read("kept") == {"1,2", "3,2"}
+    assert spark.read.parquet(f"{scratch}/points/records").count() == 3
+
+
 def test_damaged_files_fail(spark, scratch):
     spark.createDataFrame([("1,2",), ("x,3",)], "value string").coalesce(1).write.text(f"{scratch}/rows")
     with pytest.raises(Exception):

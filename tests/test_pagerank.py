@@ -7,8 +7,10 @@ import pytest
 from edgepoint.operators.pagerank import (
     dangling_summary,
     pagerank,
+    pagerank_per_graph,
     pagerank_resumable,
     pagerank_until_converged,
+    pagerank_with_error,
     uniform_contributions,
 )
 from tests.conftest import edges_df
@@ -61,3 +63,25 @@ def test_converged_ranks_are_a_fixed_point(spark):
     assert steps < 200
     again = ranks(pagerank_until_converged(e, epsilon=1e-10, max_iter=steps + 5))
     assert again == pytest.approx(r, rel=1e-8)
+
+
+def test_error_bound_holds(spark):
+    follows = {1: [2], 2: [3], 3: [1, 4], 4: [2]}
+    final = dict.fromkeys(follows, 0.25)
+    for _ in range(300):
+        final = {v: 0.15 / 4 + 0.85 * sum(final[u] / len(to) for u, to in follows.items() if v in to) for v in follows}
+    few, bound = pagerank_with_error(edges_df(spark, [(u, v) for u, to in follows.items() for v in to]), 4)
+    off = sum(abs(r - final[v]) for v, r in ranks(few).items())
+    assert 0 < off <= bound
+
+
+def test_separate_graphs_rank_as_if_alone(spark, scratch):
+    rows = [(k, a, b) for k in (1, 2, 3) for a, b in chain(k)] + [(7, 1, 2), (7, 1, 2), (7, 2, 2), (7, 1, 3)]
+    nodes = {(k, v) for k in (1, 2, 3) for v in range(1, k * k + 1)} | {(7, 1), (7, 2), (7, 3)}
+    got = pagerank_per_graph(spark.createDataFrame(rows, "graph int, src bigint, dst bigint"),
+                             spark.createDataFrame(sorted(nodes), "graph int, node_id bigint"), f"{scratch}/ranks", 2).collect()
+    assert {(r.graph, r.node_id) for r in got} == nodes
+    for k in (2, 3, 7):
+        alone = ranks(pagerank(edges_df(spark, [r[1:] for r in rows if r[0] == k]), 2))
+        assert {r.node_id: r.rank for r in got if r.graph == k} == pytest.approx(alone)
+    assert [r.rank for r in got if r.graph == 1] == pytest.approx([1.0])
