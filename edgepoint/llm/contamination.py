@@ -5,6 +5,9 @@ Numbers, units and names become typed placeholders, so that "Ann has 5 km to go"
 with those of the benchmark.  A shared stretch counts only when its slots are
 consistent: each number or name of the benchmark stands for one value in the document.
 
+A capital may mark a name or just open a sentence, so such words are looked up both as
+written and as placeholders.  Exact words match whatever their case or place.
+
 Null and empty texts, and benchmark items under ``WINDOW`` words, never match.  Rows
 with the same doc_id count as one document; rows without an id take no part.
 """
@@ -46,11 +49,13 @@ def _inside(data: np.ndarray) -> np.ndarray:
     return inside
 
 
-def template_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, place, template hash and slot values of each window.
+def template_windows(texts: pa.Array, every_reading: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, place, template hash and slot values of each window, once per reading.
 
     A slot value is the hash of the number, name or unit that the placeholder replaced,
-    and zero for an ordinary word.  A name is a capitalised word inside a sentence.
+    and zero for an ordinary word.  Capitalised words are read as ordinary words, as
+    names inside sentences, and as names everywhere; with ``every_reading``, each one is
+    read both ways in all combinations.
     """
     words = split_words(texts, lower=True, inside=_inside)
     raw = split_words(texts, inside=_inside).data
@@ -61,21 +66,36 @@ def template_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarra
     stops = np.concatenate([[0], np.cumsum(_STOP[raw], dtype=np.int64)])
     opens = np.ones(len(value), bool)
     opens[1:] = (stops[words.start[1:]] > stops[words.start[:-1] + words.length[:-1]]) | (np.diff(words.text) != 0)
-    name = _UPPER[raw[words.start]] & ~opens
+    capital = _UPPER[raw[words.start]] & ~number
     units = split_words(pa.array([" ".join(UNITS)])).hashes()
     unit = np.isin(value, units) & np.append(False, number[:-1]) & ~number
-    template = np.select([number, unit, name], [NUMBER, UNIT, NAME], value)
-    slot = np.where(number | unit | name, value, np.uint64(0)).view(np.int64)
-    begin, hashes = windows(template, words.text, WINDOW)
-    slots = np.lib.stride_tricks.sliding_window_view(slot, WINDOW)[begin] if len(begin) else np.zeros((0, WINDOW), np.int64)
-    return words.text[begin], begin - words.first()[words.text[begin]], hashes, slots
+    capital &= ~unit
+    plain = np.select([number, unit], [NUMBER, UNIT], value)
+    begin, hashes = windows(plain, words.text, WINDOW)
+    at = begin[:, None] + np.arange(WINDOW)
+    fixed = (number | unit)[at]
+    found = [(begin, hashes, np.where(fixed, value[at], np.uint64(0)))]
+    if every_reading:
+        names = [capital[at] & ((reading >> np.arange(WINDOW)) & 1 == 1) for reading in range(1, 1 << WINDOW)]
+        # A reading is new when all the words that it takes for names are capitalised.
+        kept = [name.sum(axis=1) == reading.bit_count() for reading, name in enumerate(names, 1)]
+    else:
+        names = [(capital & ~opens)[at], capital[at]]
+        kept = [names[0].any(axis=1), (names[0] != names[1]).any(axis=1)]
+    for name, new in zip(names, kept):
+        own, name = at[new], name[new]
+        template = np.where(name, NAME, plain[own])
+        _, hashes = windows(template.ravel(), np.repeat(np.arange(len(own)), WINDOW), WINDOW)
+        found.append((begin[new], hashes, np.where(fixed[new] | name, value[own], np.uint64(0))))
+    begin, hashes, slots = (np.concatenate(part) for part in zip(*found))
+    return words.text[begin], begin - words.first()[words.text[begin]], hashes, slots.view(np.int64)
 
 
 def _window_rows(rows: DataFrame, id_column: str, known=None) -> DataFrame:
-    """(id, place, hash, slots) of the windows of ``rows``; with ``known``, only those that the filter knows."""
+    """(id, place, hash, slots) of the windows of ``rows`` in every reading; with ``known``, only those that the filter knows."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_chunks(batches):
-            text, place, hashes, slots = template_windows(part.column("text"))
+            text, place, hashes, slots = template_windows(part.column("text"), every_reading=known is None)
             if known is not None:
                 at = (hashes & np.uint64(FILTER_BITS - 1)).astype(np.int64)
                 hit = (known.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1

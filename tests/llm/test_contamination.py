@@ -18,6 +18,15 @@ def test_copies_and_new_parameters_are_found(spark):
     assert leaks(spark, docs, [(1, ITEM), (2, None), (3, "too short"), (None, "x " * 9)]) == {(1, 1): False, (2, 1): True, (7, 1): False}
 
 
+def test_names_and_capitals_anywhere(spark):
+    question = "What is the boiling point of pure water?"
+    people = "Ann has 5 km to go. Mary sees 3 birds in the old tree. Paul eats 9 plums every day"
+    others = "Bob has 7 km to go. Rose sees 4 birds in the old tree. Carl eats 2 plums every day"
+    docs = [(1, "1) " + question), (2, ITEM.lower()), (3, ITEM.upper()), (4, others), (5, "Bob has 7 km to go")]
+    items = [(1, question), (2, ITEM), (3, people), (4, "Ann has 5 km to go")]
+    assert leaks(spark, docs, items) == {(1, 1): False, (2, 2): False, (3, 2): False, (4, 3): True, (4, 4): True, (5, 4): True}
+
+
 def test_no_rows(spark, no_docs):
     assert leaks(spark, [], [(1, ITEM)]) == {} and leaks(spark, [(1, ITEM)], []) == {}
 
