@@ -3,7 +3,8 @@
 Numbers, units and names become typed placeholders, so that "Ann has 5 km to go" and
 "Bob has 7 km to go" share one template.  Windows of template words are hash-joined
 with those of the benchmark.  A shared stretch counts only when its slots are
-consistent: each number or name of the benchmark stands for one value in the document.
+consistent: each number or name of the benchmark stands for one value in the document,
+and windows that contradict the value found most often are left out.
 
 A capital may mark a name or just open a sentence, so such words are looked up both as
 written and as placeholders.  Exact words match whatever their case or place.
@@ -129,12 +130,13 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_S
         F.arrays_zip(F.col("item_slots").alias("was"), F.col("slots").alias("now")).alias("slots")))
     stretch = ["doc_id", "item_id", "ahead"]
     values = (found.select(*stretch, F.explode("slots").alias("s")).where("s.was != 0")
-              .groupBy(*stretch, "s.was").agg(F.min("s.now").alias("low"), F.max("s.now").alias("high")))
-    slots = values.groupBy(*stretch).agg(
-        F.max(F.col("low") != F.col("high")).alias("mixed"), F.max(F.col("low") != F.col("was")).alias("changed"))
-    whole = found.groupBy(*stretch).agg(F.collect_set("item_place").alias("places"))
-    return (whole.join(slots, stretch, "left").where(~F.coalesce("mixed", F.lit(False)))
+              .groupBy(*stretch, "s.was", "s.now").count().groupBy(*stretch, "was")
+              .agg(F.max(F.struct("count", F.col("now") == F.col("was"), "now"))["now"].alias("usual"), F.max(F.col("now") != F.col("was")).alias("changed")))
+    slots = values.groupBy(*stretch).agg(F.map_from_entries(F.collect_list(F.struct("was", "usual"))).alias("usual"), F.max("changed").alias("changed"))
+    fits = F.forall("slots", lambda s: (s["was"] == s["now"]) | (F.col("usual")[s["was"]] == s["now"]))
+    return (found.join(slots, stretch, "left").where(fits).groupBy("doc_id", "item_id", "ahead")
+            .agg(F.collect_set("item_place").alias("places"), F.max(F.coalesce("changed", F.lit(False))).alias("changed"))
             .groupBy("doc_id", "item_id")
-            .agg(F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("n"), F.min(F.coalesce("changed", F.lit(False))).alias("changed"))
+            .agg(F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("n"), F.min("changed").alias("changed"))
             .join(sizes, "item_id").withColumn("share", F.col("n") / F.col("n_windows"))
             .where(F.col("share") >= min_share).select("doc_id", "item_id", "share", "changed"))

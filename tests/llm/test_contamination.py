@@ -27,6 +27,11 @@ def test_names_and_capitals_anywhere(spark):
     assert leaks(spark, docs, items) == {(1, 1): False, (2, 2): False, (3, 2): False, (4, 3): True, (4, 4): True, (5, 4): True}
 
 
+def test_one_inconsistent_slot_costs_its_windows_only(spark):
+    item = ITEM + " where the river bends twice and all the passengers leave for a long walk along the green shore until late evening"
+    assert leaks(spark, [(1, item.replace("guard Mary", "guard Anna"))], [(1, item)]) == {(1, 1): True}
+
+
 def test_no_rows(spark, no_docs):
     assert leaks(spark, [], [(1, ITEM)]) == {} and leaks(spark, [(1, ITEM)], []) == {}
 
