@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgepoint.llm import contamination, language_model, lines, packing, quality, secrets, sharding, simhash, urls, warc
+from edgepoint.llm import contamination, divergence, language_model, lines, packing, phrases, quality, secrets, sharding, simhash, toxicity, urls, warc
 from edgepoint.session import fresh_dir
 
 URL_RULES = [
@@ -81,3 +81,23 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in 16 shards of nearly equal bytes."""
     placed = sharding.shard_by_bytes(_table(spark, data_dir, "documents"), 16)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the words of each source lie from those of others, and the words it uses more than its language."""
+    return divergence.source_divergence(_table(spark, data_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of every language whose words stand together far more often than apart."""
+    return phrases.collocations(_table(spark, data_dir, "documents"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is toxic, learned from three quarters of the labels, and its offending sentences."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 4 == 2
+    model = toxicity.learn_toxicity(docs, _table(spark, data_dir, "labels").where(~held_out))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.3).cast("int").alias("predicted"), "offending")
