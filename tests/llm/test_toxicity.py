@@ -28,7 +28,7 @@ def test_finds_unseen_documents_and_their_sentence(spark):
     model = learn_toxicity(docs, labels.where("doc_id < 400"))
     for row in score_toxicity(docs.where("doc_id >= 400"), model).collect():
         assert (row.toxicity >= 0.3) == (row.doc_id in bad), row.doc_id
-        assert [row.text[s.begin:s.end] for s in row.offending] == [bad[row.doc_id]][:row.doc_id in bad]
+        assert [row.text[s.begin:s.end] for s in row.offending] == [bad[i] for i in [row.doc_id] if i in bad]
 
 
 def test_weights_blame_the_shared_feature():
