@@ -34,7 +34,7 @@ MIN_COUNT = 100
 MAX_WORDS = 5
 TOP_PHRASES = 2000
 SHARD_BYTES = 32 << 20
-BLOCK_BYTES = 1 << 20  # text per block of phrase hashes
+BLOCK_BYTES = 4 << 20  # text per block of phrase hashes
 # Bits of a filter per phrase it must know.  Beyond the greatest size a filter lets more
 # infrequent phrases through to the exact count; it never loses one.
 FILTER_BITS, MOST_BITS = 16, 1 << 30
@@ -99,6 +99,7 @@ def _scan(docs: DataFrame, lg_blocks: int, sizes: range, known: dict, totals: di
              pa.array([np.array([least - 1], np.int64).tobytes()], pa.binary()), pa.nulls(1, pa.list_(pa.string()))],
             ["lang", "block", "keys", "counts", "phrases"])
         at, raw = np.arange(n, dtype=np.int32), hashes.copy()
+        found = []
         for size in range(1, sizes.stop):
             if size > 1:
                 # A phrase begins where one of a word less begins and another one word on.
@@ -121,12 +122,14 @@ def _scan(docs: DataFrame, lg_blocks: int, sizes: range, known: dict, totals: di
             else:
                 at_next = at
             first = order[begins]
-            phrases = None
-            if named:
-                parts = [take_words(words, at[first] + i) for i in range(size)]
-                phrases = pc.binary_join_element_wise(*parts, " ") if size > 1 else parts[0]
-            yield _pack(lang, lg_blocks, keys[first], counts.astype(np.int64) - (least - 1), phrases)
+            parts = [take_words(words, at[first] + i) for i in range(size)] if named else []
+            found.append((keys[first], counts - (least - 1), pc.binary_join_element_wise(*parts, " ") if named else None))
             at = at_next
+        if found:
+            keys, counts, phrases = zip(*found)
+            order = np.argsort(keys := np.concatenate(keys))
+            phrases = pa.concat_arrays(phrases).take(pa.array(order)) if named else None
+            yield _pack(lang, lg_blocks, keys[order], np.concatenate(counts)[order], phrases)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_chunks(batches, max_bytes=SHARD_BYTES):
