@@ -7,13 +7,15 @@ knapsack over the weights prices the next fillings.  The solution is rounded dow
 what is left over is packed by best fit.  The plan depends on the histogram alone, so
 it is small for any corpus; the pieces then find their places by their rank.
 
-A null text is an empty document of one end token.  Equal rows are packed each.
+A null text is an empty document of one end token.  Equal rows are packed each, texts of
+any length are encoded whole, and extra columns are ignored.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -24,6 +26,7 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from tokenizers import Tokenizer
 
 from edgepoint.llm.words import text_chunks
 from edgepoint.session import fresh_dir
@@ -34,6 +37,8 @@ GROUP_ROWS = 10_000  # pieces of one length that a task ranks together, about
 
 # How byte-level vocabularies split a text before they merge bytes.
 _PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# White space in a row from which the fast encoder's pattern search may run out of memory.
+_LONG_GAP = re.compile(r"\s{100000}")
 
 
 @lru_cache(maxsize=2)
@@ -49,21 +54,33 @@ def encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("vocabulary", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache(maxsize=2)
+def _any_text_encoder(path: str) -> Tokenizer:
+    return Tokenizer.from_file(path)
+
+
+def encode(text: str, path: str) -> list[int]:
+    """Token ids of ``text`` by the vocabulary file at ``path``."""
+    if len(text) >= 100_000 and _LONG_GAP.search(text):
+        return _any_text_encoder(path).encode(text, add_special_tokens=False).ids
+    return encoding(path).encode(text, allowed_special="all")
+
+
 def token_pieces(docs: DataFrame, vocabulary: str | None = None, capacity: int = CAPACITY) -> DataFrame:
     """(doc_id, piece, start, length, ids): the token pieces of every document.
 
     ``vocabulary`` is the path of a byte-level BPE file, by default ``byte_bpe_50k.json``
     in the folder that TOKENIZER_DIR names.  ``ids`` holds little-endian 32-bit ids, the
-    document's end id last; a special token that a text spells out gets its own id.  Longer documents are cut so that all pieces but the first
-    have ``capacity`` tokens.
+    document's end id last; a special token that a text spells out gets its own id.  Longer
+    documents are cut so that all pieces but the first have ``capacity`` tokens.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).encode
+        path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
         end = np.array([END_ID], "<u4").tobytes()
         for part in text_chunks(batches):
             rows = []
             for doc, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
-                ids = np.array(encode(text or "", allowed_special="all"), "<u4").tobytes() + end
+                ids = np.array(encode(text or "", path), "<u4").tobytes() + end
                 n = len(ids) // 4
                 cuts = [0, *range((n - 1) % capacity + 1, n + 1, capacity)]
                 rows += [(doc, i, a, b - a, ids[4 * a:4 * b]) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from edgepoint.llm.packing import pack_pieces, plan_sequences, token_pieces
+from edgepoint.llm.packing import encode, pack_pieces, plan_sequences, token_pieces
 
 
 def check_gapless(rows):
@@ -41,6 +41,14 @@ def test_pieces_hold_the_tokens_and_are_packed_tightly(odd_docs, documents):
     assert check_gapless(rows) <= sum(map(len, ids.values())) / 2048 * 1.02 + 2
 
 
+@pytest.mark.parametrize("text", [" " * 2_000_000, "a" + "\n" * 2_000_000 + "b", "x " + "\t \n" * 200_000, " " * 99_999 + "end " * 30_000])
+def test_long_white_space(text):
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    assert encode(text, path) == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+
+
 def test_no_documents(no_docs):
     assert pack_pieces(token_pieces(no_docs)).count() == 0
 
