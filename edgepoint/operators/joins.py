@@ -9,6 +9,10 @@ from edgepoint.session import lookup_join, stored
 
 # Row pairs that one key may produce in a single task before the key is split.
 PAIRS_PER_TASK = 5_000_000
+# Bits of a key bitmap per key, and its greatest size: 2^30 bits are 128 MB in every executor.
+BITS_PER_KEY, MOST_KEY_BITS = 8, 1 << 30
+# Rows of 64 bits that one row of the bitmap table holds.
+_WORDS_PER_ROW = 512
 
 
 def paired_join(left: DataFrame, right: DataFrame, key: str, pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
@@ -30,3 +34,21 @@ def paired_join(left: DataFrame, right: DataFrame, key: str, pairs_per_task: int
     dealt = lookup_join(left, heavy, key, "left").withColumn("_salt", F.pmod(F.xxhash64(*left.columns), salts).cast("int"))
     copied = lookup_join(right, heavy, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.drop("_salts").join(copied.drop("_salts"), [key, "_salt"]).drop("_salt")
+
+
+def may_match(rows: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
+    """``rows`` without most of those that find no partner when joined to ``keys`` on the columns ``on``.
+
+    A bitmap of the hashed keys is broadcast and looked up before anything is shuffled.  It
+    never drops a row with a partner.  Its size is bounded; with more keys than it has room
+    for it drops fewer rows.  ``keys`` is read twice more, so pass a stored frame.
+    """
+    size = min(max(1 << (BITS_PER_KEY * keys.count()).bit_length(), 64 * _WORDS_PER_ROW), MOST_KEY_BITS)
+    bit = F.pmod(F.xxhash64(*on), F.lit(size))
+    place = [F.floor(F.col("_bit") / (64 * _WORDS_PER_ROW)).alias("_row"), (F.shiftright("_bit", 6) % _WORDS_PER_ROW).cast("int").alias("_word")]
+    words = (keys.select(bit.alias("_bit")).groupBy(*place).agg(F.bit_or(F.expr("shiftleft(1L, cast(_bit & 63 as int))")).alias("_bits")))
+    held = F.map_from_entries(F.collect_list(F.struct("_word", "_bits")))
+    bitmap = words.groupBy("_row").agg(held.alias("_held")).select("_row", F.transform(
+        F.sequence(F.lit(0), F.lit(_WORDS_PER_ROW - 1)), lambda i: F.coalesce(F.try_element_at("_held", i), F.lit(0))).alias("_words"))
+    found = rows.withColumn("_bit", bit).withColumns({"_row": place[0], "_word": place[1]}).join(F.broadcast(bitmap), "_row")
+    return found.where(F.expr("getbit(_words[_word], cast(_bit & 63 as int)) = 1")).select(*rows.columns)

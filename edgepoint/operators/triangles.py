@@ -29,8 +29,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgepoint.operators.graph import edge_weights, simple_edges
-from edgepoint.operators.joins import PAIRS_PER_TASK, paired_join
-from edgepoint.session import stored
+from edgepoint.operators.joins import PAIRS_PER_TASK, may_match, paired_join
+from edgepoint.session import joined_in_place, stored
 
 
 def node_order(support: DataFrame) -> DataFrame:
@@ -44,23 +44,58 @@ def _stored_weights(edges: DataFrame) -> DataFrame:
     return stored(edge_weights(edges), "edge-weights")
 
 
+def ordered_edges(weights: DataFrame) -> DataFrame:
+    """(src, dst, w, src_first) without self-loops, stored; ``src_first`` says which end comes first in the node order."""
+    support = weights.where(F.col("src") != F.col("dst"))
+    deg = node_order(support)
+    with_src = support.join(deg.select(F.col("node").alias("src"), F.col("deg").alias("dsrc")), "src")
+    both = with_src.join(deg.select(F.col("node").alias("dst"), F.col("deg").alias("ddst")), "dst")
+    src_first = (F.col("dsrc") < F.col("ddst")) | ((F.col("dsrc") == F.col("ddst")) & (F.col("src") < F.col("dst")))
+    return stored(both.select("src", "dst", "w", src_first.alias("src_first")), "ordered-edges")
+
+
+def _cycle_sides(ordered: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The edges x -> y, z -> x and y -> z of a cycle whose node x comes first in the node order."""
+    return (ordered.where("src_first").select(F.col("src").alias("x"), F.col("dst").alias("y"), F.col("w").alias("w_xy")),
+            ordered.where("not src_first").select(F.col("dst").alias("x"), F.col("src").alias("z"), F.col("w").alias("w_zx")),
+            ordered.select(F.col("src").alias("y"), F.col("dst").alias("z"), F.col("w").alias("w_yz")))
+
+
 def directed_cycles(weights: DataFrame, wedges_per_task: int = PAIRS_PER_TASK) -> DataFrame:
     """One row per directed 3-cycle of the support graph, anchored at its lowest-ordered node.
 
     ``weights`` is (src, dst, w).  Output: x, y, z (x -> y -> z -> x) and the repeat
     counts w_xy, w_yz, w_zx.  An anchor with more than ``wedges_per_task`` wedges is split.
+    Most wedges have no closing edge; a bitmap of all edges drops them before the shuffle.
     """
-    support = weights.where(F.col("src") != F.col("dst"))
-    deg = node_order(support)
-    with_src = support.join(deg.select(F.col("node").alias("src"), F.col("deg").alias("dsrc")), "src")
-    both = with_src.join(deg.select(F.col("node").alias("dst"), F.col("deg").alias("ddst")), "dst")
-    src_first = (F.col("dsrc") < F.col("ddst")) | ((F.col("dsrc") == F.col("ddst")) & (F.col("src") < F.col("dst")))
-    ordered = stored(both.select("src", "dst", "w", src_first.alias("src_first")), "ordered-edges")
-    out_hi = ordered.where("src_first").select(F.col("src").alias("x"), F.col("dst").alias("y"), F.col("w").alias("w_xy"))
-    in_hi = ordered.where("not src_first").select(F.col("dst").alias("x"), F.col("src").alias("z"), F.col("w").alias("w_zx"))
+    out_hi, in_hi, closing = _cycle_sides(ordered_edges(weights))
     wedges = paired_join(out_hi, in_hi, "x", wedges_per_task).where(F.col("y") != F.col("z"))
-    closing = ordered.select(F.col("src").alias("y"), F.col("dst").alias("z"), F.col("w").alias("w_yz"))
-    return wedges.join(closing, ["y", "z"]).select("x", "y", "z", "w_xy", "w_yz", "w_zx")
+    return may_match(wedges, closing, ["y", "z"]).join(closing, ["y", "z"]).select("x", "y", "z", "w_xy", "w_yz", "w_zx")
+
+
+def grid_cycles(weights: DataFrame, colours: int | None = None) -> DataFrame:
+    """The cycles of ``directed_cycles``, found without shuffling a single wedge.
+
+    Nodes get one of ``colours`` colours, and each triple of colours is a cell.  An edge is
+    copied to all cells that may need it, so each cell closes the cycles of its own colours
+    by itself: one shuffle of 2 * colours copies of each edge replaces that of all wedges.
+    This pays when a graph has many more wedges than edges.  By default there are about as
+    many cells as shuffle partitions.  Compute the result within ``joined_in_place``.
+    """
+    spark = weights.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    colours = colours or max(2, round(parts ** (1 / 3) + 0.4))
+    colour = lambda node: F.pmod(F.xxhash64(node), F.lit(colours)).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.lit(colours - 1)))
+    sides = []
+    for side, missing in zip(_cycle_sides(ordered_edges(weights)), "zyx"):
+        placed = side.withColumn(f"c_{missing}", every)
+        cell = [F.col(f"c_{n}") if n == missing else colour(F.col(n)) for n in "xyz"]
+        placed = placed.withColumn("cell", (cell[0] * colours + cell[1]) * colours + cell[2]).drop(f"c_{missing}")
+        sides.append(placed.repartition(max(parts, 1), "cell"))
+    out_hi, in_hi, closing = sides
+    wedges = out_hi.join(in_hi, ["cell", "x"]).where(F.col("y") != F.col("z"))
+    return wedges.join(closing, ["cell", "y", "z"]).select("x", "y", "z", "w_xy", "w_yz", "w_zx")
 
 
 def least_first(cycles: DataFrame) -> DataFrame:
@@ -113,10 +148,10 @@ def _as_terms(df: DataFrame, **exprs) -> DataFrame:
     return df.agg(*cols).select(*[F.coalesce(F.col(t), F.lit(0)).cast("bigint").alias(t) for t in _TERMS])
 
 
-def _cycle_terms(weights: DataFrame) -> DataFrame:
+def _cycle_terms(weights: DataFrame, cycles: DataFrame | None = None) -> DataFrame:
     a, b, c = F.col("w_xy"), F.col("w_yz"), F.col("w_zx")
     return _as_terms(
-        directed_cycles(weights),
+        directed_cycles(weights) if cycles is None else cycles,
         cycles=F.count(F.lit(1)),
         cycle_walks=F.sum(a * b * c),
         cycle_exists=F.sum(a * b + b * c + c * a),
@@ -213,24 +248,27 @@ _COUNTS = {
 }
 
 
-def triangle_counts(edges: DataFrame, counts: tuple[str, ...] = tuple(_COUNTS)) -> DataFrame:
+def _grid_cycle_terms(weights: DataFrame) -> DataFrame:
+    with joined_in_place(weights.sparkSession):
+        return stored(_cycle_terms(weights, grid_cycles(weights)), "cycle-terms")
+
+
+def triangle_counts(edges: DataFrame, counts: tuple[str, ...] = tuple(_COUNTS), replicate: bool = False) -> DataFrame:
     """Triangle counts in one row, one column per name in ``counts``; only what they need is computed.
 
     Names: simple, walks, exists, rotation, paths (two-hop paths with x != z) and
     walks2 (all two-hop walks), all with multiplicity where the mode has it, plus
     edge_rows.  The cycles are enumerated once; every other term is a closed form.
+    With ``replicate`` edges are copied instead of shuffling wedges (see ``grid_cycles``).
     """
     weights = _stored_weights(edges)
-    parts = dict.fromkeys(part for name in counts for part in _COUNTS[name][1])
+    parts = dict.fromkeys(_grid_cycle_terms if replicate and part is _cycle_terms else part
+                          for name in counts for part in _COUNTS[name][1])
     terms = reduce(DataFrame.unionByName, [part(weights) for part in parts])
     totals = terms.agg(*[F.sum(t).alias(t) for t in _TERMS])
     return totals.select(*[F.expr(_COUNTS[name][0]).cast("bigint").alias(name) for name in counts])
 
 
-def triangle_count(edges: DataFrame, mode: str = "simple") -> int:
-    """The count of one mode as a Python int (one small aggregate row is collected)."""
-    return int(triangle_counts(edges, (mode,)).first()[0])
-
 
 def two_hop_paths(edges: DataFrame, backtrack: bool = False, paths_per_task: int = PAIRS_PER_TASK) -> DataFrame:
     """Every two-hop path (x, y, z) over edge rows, multiplicities multiplied.

@@ -104,3 +104,18 @@ def lookup_join(big: DataFrame, small: DataFrame, on, how: str = "inner",
     if small.count() <= max_rows:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)
+
+
+@contextmanager
+def joined_in_place(spark: SparkSession) -> Iterator[None]:
+    """Within the block, joins use a partitioning by some of their keys instead of shuffling by all of them.
+
+    Frames must be computed inside the block, as Spark plans them only then.
+    """
+    name = "spark.sql.requireAllClusterKeysForCoPartition"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "false")
+    try:
+        yield
+    finally:
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)

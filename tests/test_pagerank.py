@@ -85,3 +85,32 @@ def test_separate_graphs_rank_as_if_alone(spark, scratch):
         alone = ranks(pagerank(edges_df(spark, [r[1:] for r in rows if r[0] == k]), 2))
         assert {r.node_id: r.rank for r in got if r.graph == k} == pytest.approx(alone)
     assert [r.rank for r in got if r.graph == 1] == pytest.approx([1.0])
+
+
+def test_generated_chains(spark, monkeypatch):
+    from edgepoint.sources import chains
+
+    nodes, edges = chains.chain_graph(spark, 7)
+    assert sorted((r.src, r.dst) for r in edges.collect()) == chain(7)
+    assert sorted(r.node_id for r in nodes.collect()) == list(range(1, 50))
+    with pytest.raises(ValueError):
+        chains.chain_graph(spark, 0)
+    monkeypatch.setattr(chains, "NODES_PER_ROW", 10)
+    nodes, edges = chains.chain_graphs(spark.createDataFrame([(1,), (4,), (7,), (4,)], "k int"))
+    assert sorted(tuple(r) for r in edges.collect()) == [(k, a, b) for k in (4, 7) for a, b in chain(k)]
+    assert nodes.count() == 1 + 16 + 49
+
+
+def test_a_source_that_follows_everyone_is_spread_over_all_tasks(spark):
+    from pyspark.sql import functions as F
+
+    from edgepoint.operators.pagerank import PageRankGraph
+
+    hot = spark.range(20_000).selectExpr("7L src", "id dst")
+    others = spark.range(20_000).selectExpr("id src", "(id * 7919) % 20000 dst")
+    graph = PageRankGraph(hot.union(others), partitions=8)
+    rows = [r["count"] for r in graph.shares.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(rows) == 8 and max(rows) < 2 * sorted(rows)[4]
+    ranks = graph.step(graph.step(graph.uniform()))
+    assert ranks.agg(F.sum("rank")).first()[0] == pytest.approx(1.0)
+    graph.release()

@@ -103,3 +103,46 @@ def test_salted_wedges_give_the_same_cycles(spark):
     plain = sorted(tuple(r) for r in directed_cycles(w).collect())
     salted = sorted(tuple(r) for r in directed_cycles(w, wedges_per_task=1).collect())
     assert plain == salted and len(plain) > 0
+
+
+def wheel(nodes=60):
+    """A dense graph with a hub: every node follows the next three and the hub, which follows them all back."""
+    return [(i, (i + k) % nodes) for i in range(nodes) for k in (1, 2, 3)] + [(i, 99) for i in range(nodes)] + [(99, i) for i in range(nodes)]
+
+
+def test_grid_finds_the_same_cycles_and_shuffles_edges_only(spark):
+    from edgepoint.operators.graph import edge_weights
+    from edgepoint.operators.triangles import directed_cycles, grid_cycles
+    from edgepoint.session import joined_in_place, stored
+
+    w = stored(edge_weights(edges_df(spark, wheel() + [(5, 5), (1, 2), (1, 2)])), "test-weights")
+    plain = sorted(tuple(r) for r in directed_cycles(w).collect())
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for colours in (1, 2, 5, None):
+        with joined_in_place(spark):
+            cycles = grid_cycles(w, colours)
+            assert sorted(tuple(r) for r in cycles.collect()) == plain and plain
+            plan = cycles._jdf.queryExecution().executedPlan().toString()
+        # Three sides are dealt to cells by one shuffle each; the wedges in between stay where they are.
+        initial = plan.split("Initial Plan")[-1]
+        assert initial.count("Exchange hashpartitioning(cell") == 3 and initial.count("Exchange") == 3, initial
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_counts_with_copied_edges_match_brute_force(spark):
+    for name in ("both ways", "double edge", "triple open path", "loop and pair"):
+        pairs, expected = GRAPHS[name]
+        row = triangle_counts(edges_df(spark, pairs), ("simple", "walks", "exists", "rotation"), replicate=True).first()
+        assert row.asDict() == {k: expected[k] for k in ("simple", "walks", "exists", "rotation")}
+
+
+def test_bitmap_drops_open_wedges_only(spark):
+    from edgepoint.operators.joins import may_match
+
+    rows = spark.range(20_000).selectExpr("id % 200 y", "id div 200 z")
+    keys = spark.createDataFrame([(i, i % 7, 1.5) for i in range(0, 200, 3)], "y bigint, z bigint, w double")
+    left = may_match(rows, keys, ["y", "z"])
+    assert left.columns == ["y", "z"]
+    assert left.join(keys, ["y", "z"]).count() == rows.join(keys, ["y", "z"]).count() == 67
+    assert left.count() < 67 + 20_000 * 0.05
+    assert may_match(rows, keys.limit(0), ["y", "z"]).count() == 0
