@@ -69,6 +69,12 @@ def triangle_walks_job(spark: SparkSession, data_dir: str, max_id: int = WALKS_M
     return counts.toDF("walks", "triangles")
 
 
+def triangle_walks_replicated(spark: SparkSession, data_dir: str, max_id: int = WALKS_MAX_ID) -> DataFrame:
+    """The counts of ``triangle_walks_job``, found by copying edges to cells instead of shuffling two-hop walks."""
+    counts = tri.triangle_counts(max_filter(follow_edges(spark, data_dir), max_id), ("walks2", "walks"), replicate=True)
+    return counts.toDF("walks", "triangles")
+
+
 def triangle_exists_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two-hop walks with at least one closing edge, div 3, over the uncapped graph."""
     return tri.triangle_counts(follow_edges(spark, data_dir), ("exists",)).toDF("triangles")

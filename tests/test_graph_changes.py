@@ -97,3 +97,24 @@ def test_daily_triangles_match_recounts(spark):
     got = triangle_history(edges_df(spark, pairs), first_deliveries(events)).orderBy("day").collect()
     assert [tuple(r) for r in got] == expected and sum(e[1] + e[2] for e in expected) > 20
     assert triangle_history(edges_df(spark, pairs), first_deliveries(events.where(F.lit(False)))).count() == 0
+
+
+def test_weekly_churn_matches_plain_python(spark):
+    from edgepoint.operators.events import first_deliveries, follower_churn
+
+    rng = random.Random(6)
+    pairs = {(rng.randrange(10), rng.randrange(6)) for _ in range(50)}
+    rows = [(i, rng.randrange(10), rng.randrange(6), rng.choice(["follow", "unfollow"]), dt.datetime(2026, 3, 1) + dt.timedelta(hours=12 * rng.randrange(50)))
+            for i in range(150)]
+    events = spark.createDataFrame([(*r, r[4], "web") for r in rows], "event_id bigint, src bigint, dst bigint, action string, event_time timestamp, arrival_time timestamp, client string")
+    rows.sort(key=lambda r: (r[4], r[0]))
+    monday = lambda t: t.date() - dt.timedelta(days=t.weekday())
+    expected = []
+    for week in sorted({monday(r[4]) for r in rows}):
+        start = graph_after(pairs, [r for r in rows if monday(r[4]) < week])
+        gone = start - graph_after(pairs, [r for r in rows if monday(r[4]) <= week])
+        found = [(week, u, sum(b == u for _, b in start), n, n / sum(b == u for _, b in start))
+                 for u in range(6) if (n := sum(b == u for _, b in gone))]
+        expected += [(*f, 1 + sum((g[4], g[3]) > (f[4], f[3]) for g in found)) for f in found]
+    got = follower_churn(spark.createDataFrame(sorted(pairs) * 2, "src bigint, dst bigint"), first_deliveries(events)).collect()
+    assert sorted(tuple(r) for r in got) == sorted(expected) and len(expected) > 10

@@ -66,7 +66,21 @@ def test_jobs_run_from_arguments(spark, scratch):
     main(["follower-count", f"{scratch}/in", f"{scratch}/counts"])
     main(["max-filter", f"{scratch}/in", f"{scratch}/kept", "--max-id", "3"])
     main(["load-points", f"{scratch}/in", f"{scratch}/points"])
+    with open(os.path.join(scratch, "in", "more.txt"), "w") as f:
+        f.write("3,1\n1,2\n2,3\n50,1\n")
+    main(["triangles", f"{scratch}/in", f"{scratch}/walks", "--count", "walks", "--copy-edges"])
+    main(["triangles", f"{scratch}/in", f"{scratch}/simple", "--max-id", "2"])
+    main(["pagerank", f"{scratch}/in", f"{scratch}/ranks", "--iterations", "3", "--max-id", "9"])
+    main(["graph-report", f"{scratch}/in", f"{scratch}/report", "--max-id", "9"])
+    main(["kmeans-sweep", f"{scratch}/in", f"{scratch}/sweep", "--ks", "1", "2", "--tolerance", "0.01"])
+    report = {r.user_id: (r.handle, r.followers, r.triangles) for r in spark.read.parquet(f"{scratch}/report").collect()}
+    assert report == {1: (None, 1, 1), 2: (None, 3, 1), 3: (None, 1, 1), 9: (None, 1, 0)}
+    with pytest.raises(Exception, match="exists"):
+        main(["graph-report", f"{scratch}/in", f"{scratch}/report"])
     read = lambda name: {r.value for r in spark.read.text(f"{scratch}/{name}").collect()}
+    assert read("walks") == {"2"} and read("simple") == {"0"}
+    assert sum(float(x.split(",")[1]) for x in read("ranks")) == pytest.approx(1)
+    assert {x.split(",")[0] for x in read("sweep/curve")} == {"1", "2"}
     assert read("counts") == {"2,2", "9,1"} and read("kept") == {"1,2", "3,2"}
     assert spark.read.parquet(f"{scratch}/points/records").count() == 3
 
