@@ -27,7 +27,7 @@ MIN_DOCS = 30
 SMOOTHING = 5  # occurrences that every kept term has besides its own
 SCALE = 1_000_000_000  # shares are whole numbers out of this
 TOP_TERMS = 50
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 8 << 20
 # Cells (sources x terms) compared at a time.
 BLOCK_CELLS = 4_000_000
 
