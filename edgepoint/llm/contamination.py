@@ -9,7 +9,10 @@ and windows that contradict the value found most often are left out.
 A capital may mark a name or just open a sentence, so such words are looked up both as
 written and as placeholders.  Exact words match whatever their case or place.
 
-Null and empty texts, and benchmark items under ``WINDOW`` words, never match.  Rows
+A window needs ``MIN_PLAIN`` ordinary words to count as a template; one of little but names
+or numbers matches word for word only.  Items shorter than a window are looked up whole.
+
+Null and empty texts, and benchmark items under ``LEAST_WORDS`` words, never match.  Rows
 with the same doc_id count as one document; rows without an id take no part.
 """
 
@@ -26,6 +29,8 @@ from edgepoint.llm.words import split_words, text_chunks, windows
 from edgepoint.session import cut_lineage
 
 WINDOW = 5  # template words in a window
+MIN_PLAIN = 2  # ordinary words that a window with placeholders needs
+LEAST_WORDS = 3  # shorter items say too little to be looked for
 MIN_SHARE = 0.8  # least share of an item's windows that makes a document contaminated
 FILTER_BITS = 1 << 24  # size of the filter of benchmark windows; a fuller one only lets more windows to the join
 
@@ -50,8 +55,8 @@ def _inside(data: np.ndarray) -> np.ndarray:
     return inside
 
 
-def template_windows(texts: pa.Array, every_reading: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, place, template hash and slot values of each window, once per reading.
+def template_windows(texts: pa.Array, every_reading: bool = False, size: int = WINDOW) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, place, template hash and slot values of each window of ``size`` words, once per reading.
 
     A slot value is the hash of the number, name or unit that the placeholder replaced,
     and zero for an ordinary word.  Capitalised words are read as ordinary words, as
@@ -61,7 +66,7 @@ def template_windows(texts: pa.Array, every_reading: bool = False) -> tuple[np.n
     words = split_words(texts, lower=True, inside=_inside)
     raw = split_words(texts, inside=_inside).data
     if not len(words.start):
-        return tuple(np.zeros(s, t) for s, t in ((0, np.int64), (0, np.int64), (0, np.uint64), ((0, WINDOW), np.int64)))
+        return tuple(np.zeros(s, t) for s, t in ((0, np.int64), (0, np.int64), (0, np.uint64), ((0, size), np.int64)))
     value = words.hashes()
     number = _DIGIT[raw[words.start]]
     stops = np.concatenate([[0], np.cumsum(_STOP[raw], dtype=np.int64)])
@@ -72,42 +77,53 @@ def template_windows(texts: pa.Array, every_reading: bool = False) -> tuple[np.n
     unit = np.isin(value, units) & np.append(False, number[:-1]) & ~number
     capital &= ~unit
     plain = np.select([number, unit], [NUMBER, UNIT], value)
-    begin, hashes = windows(plain, words.text, WINDOW)
-    at = begin[:, None] + np.arange(WINDOW)
+    begin, hashes = windows(plain, words.text, size)
+    at = begin[:, None] + np.arange(size)
     fixed = (number | unit)[at]
-    found = [(begin, hashes, np.where(fixed, value[at], np.uint64(0)))]
+    literal = fixed.any(axis=1) & ((~fixed).sum(axis=1) < MIN_PLAIN)
+    as_hash = lambda template: windows(template.ravel(), np.repeat(np.arange(len(template)), size), size)[1]
+    hashes[literal] = as_hash(value[at[literal]])
+    found = [(begin, hashes, np.where(fixed & ~literal[:, None], value[at], np.uint64(0)))]
     if every_reading:
-        names = [capital[at] & ((reading >> np.arange(WINDOW)) & 1 == 1) for reading in range(1, 1 << WINDOW)]
+        names = [capital[at] & ((reading >> np.arange(size)) & 1 == 1) for reading in range(1, 1 << size)]
         # A reading is new when all the words that it takes for names are capitalised.
         kept = [name.sum(axis=1) == reading.bit_count() for reading, name in enumerate(names, 1)]
     else:
         names = [(capital & ~opens)[at], capital[at]]
         kept = [names[0].any(axis=1), (names[0] != names[1]).any(axis=1)]
     for name, new in zip(names, kept):
+        new = new & ((~(fixed | name)).sum(axis=1) >= MIN_PLAIN)
         own, name = at[new], name[new]
         template = np.where(name, NAME, plain[own])
-        _, hashes = windows(template.ravel(), np.repeat(np.arange(len(own)), WINDOW), WINDOW)
-        found.append((begin[new], hashes, np.where(fixed[new] | name, value[own], np.uint64(0))))
+        found.append((begin[new], as_hash(template), np.where(fixed[new] | name, value[own], np.uint64(0))))
     begin, hashes, slots = (np.concatenate(part) for part in zip(*found))
     return words.text[begin], begin - words.first()[words.text[begin]], hashes, slots.view(np.int64)
 
 
-def _window_rows(rows: DataFrame, id_column: str, known=None) -> DataFrame:
-    """(id, place, hash, slots) of the windows of ``rows`` in every reading; with ``known``, only those that the filter knows."""
+def _window_rows(rows: DataFrame, id_column: str, sizes: list[int], known=None) -> DataFrame:
+    """(id, place, hash, slots, size) of the windows of ``rows`` in every reading; with ``known``, only those that the filter knows.
+
+    Without it, ``rows`` are items, and windows under WINDOW words are taken from items of that length only.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_chunks(batches):
-            text, place, hashes, slots = template_windows(part.column("text"), every_reading=known is None)
-            if known is not None:
-                at = (hashes & np.uint64(FILTER_BITS - 1)).astype(np.int64)
-                hit = (known.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
+            for size in sizes:
+                text, place, hashes, slots = template_windows(part.column("text"), known is None, size)
+                if known is not None:
+                    at = (hashes & np.uint64(FILTER_BITS - 1)).astype(np.int64)
+                    hit = (known.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
+                elif size < WINDOW:
+                    hit = np.bincount(split_words(part.column("text"), inside=_inside).text, minlength=part.num_rows)[text] == size
+                else:
+                    hit = np.ones(len(text), bool)
                 text, place, hashes, slots = text[hit], place[hit], hashes[hit], slots[hit]
-            yield pa.RecordBatch.from_arrays([
-                part.column("id").take(pa.array(text)), pa.array(place), pa.array(hashes.view(np.int64)),
-                pa.ListArray.from_arrays(pa.array(np.arange(len(slots) + 1, dtype=np.int32) * WINDOW), pa.array(slots.ravel()))],
-                ["id", "place", "hash", "slots"])
+                yield pa.RecordBatch.from_arrays([
+                    part.column("id").take(pa.array(text)), pa.array(place), pa.array(hashes.view(np.int64)),
+                    pa.ListArray.from_arrays(pa.array(np.arange(len(slots) + 1, dtype=np.int32) * size), pa.array(slots.ravel())),
+                    pa.array(np.full(len(text), size, np.int32))], ["id", "place", "hash", "slots", "size"])
 
     texts = rows.where(F.col(id_column).isNotNull()).select(F.col(id_column).cast("bigint").alias("id"), "text")
-    return texts.mapInArrow(run, "id bigint, place bigint, hash bigint, slots array<bigint>")
+    return texts.mapInArrow(run, "id bigint, place bigint, hash bigint, slots array<bigint>, size int")
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
@@ -117,15 +133,16 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_S
     slots, at least ``min_share``; ``changed`` tells that numbers, names or units differ.
     """
     spark = docs.sparkSession
-    wanted = cut_lineage(_window_rows(benchmark, "item_id"))
+    wanted = cut_lineage(_window_rows(benchmark, "item_id", list(range(LEAST_WORDS, WINDOW + 1))))
+    sizes = sorted(r["size"] for r in wanted.select("size").distinct().collect())
     places = wanted.select(F.col("hash").bitwiseAND(FILTER_BITS - 1).alias("at")).distinct().toPandas()["at"].to_numpy()
     bits = np.zeros(FILTER_BITS, bool)
     bits[places] = True
     known = spark.sparkContext.broadcast(np.packbits(bits, bitorder="little"))
 
     items = wanted.select(F.col("id").alias("item_id"), "hash", F.col("place").alias("item_place"), F.col("slots").alias("item_slots"))
-    sizes = wanted.groupBy(F.col("id").alias("item_id")).agg(F.countDistinct("place").alias("n_windows"))
-    found = cut_lineage(_window_rows(docs, "doc_id", known).join(items, "hash").select(
+    n_windows = wanted.groupBy(F.col("id").alias("item_id")).agg(F.countDistinct("place").alias("n_windows"))
+    found = cut_lineage(_window_rows(docs, "doc_id", sizes, known).join(items, "hash").select(
         F.col("id").alias("doc_id"), "item_id", "item_place", (F.col("place") - F.col("item_place")).alias("ahead"),
         F.arrays_zip(F.col("item_slots").alias("was"), F.col("slots").alias("now")).alias("slots")))
     stretch = ["doc_id", "item_id", "ahead"]
@@ -138,5 +155,5 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_S
             .agg(F.collect_set("item_place").alias("places"), F.max(F.coalesce("changed", F.lit(False))).alias("changed"))
             .groupBy("doc_id", "item_id")
             .agg(F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("n"), F.min("changed").alias("changed"))
-            .join(sizes, "item_id").withColumn("share", F.col("n") / F.col("n_windows"))
+            .join(n_windows, "item_id").withColumn("share", F.col("n") / F.col("n_windows"))
             .where(F.col("share") >= min_share).select("doc_id", "item_id", "share", "changed"))

@@ -32,6 +32,18 @@ def test_one_inconsistent_slot_costs_its_windows_only(spark):
     assert leaks(spark, [(1, item.replace("guard Mary", "guard Anna"))], [(1, item)]) == {(1, 1): True}
 
 
+def test_names_and_numbers_alone_are_no_leak(spark):
+    title, numbers = "The Old Man And The Sea By Ernest Hemingway", "Sort these: 4, 9, 2, 7, 1, 8, 3"
+    docs = [(1, "Annual Report Of The National Board For Public Health And Safety"), (2, "Totals: 12 40 7 9 3 11 26 5 8 13 2"),
+            (3, "We read " + title.lower() + " twice"), (4, "sort these: 4, 9, 2, 7, 1, 8, 3"), (5, "Sort these: 5, 1, 6, 2, 9, 7, 4")]
+    assert leaks(spark, docs, [(1, title), (2, numbers)]) == {(3, 1): False, (4, 2): False}
+
+
+def test_short_items_are_found_whole(spark):
+    docs = [(1, "Quiz. Who wrote Hamlet? Nobody knew."), (2, "Who wrote the play"), (3, "Yes it is"), (4, "He asked how far is Rome today")]
+    assert leaks(spark, docs, [(1, "Who wrote Hamlet?"), (2, "Yes"), (3, "How far is Rome"), (4, ITEM)]) == {(1, 1): False, (4, 3): False}
+
+
 def test_no_rows(spark, no_docs):
     assert leaks(spark, [], [(1, ITEM)]) == {} and leaks(spark, [(1, ITEM)], []) == {}
 
