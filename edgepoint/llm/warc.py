@@ -32,6 +32,7 @@ def _header_block() -> Column:
         F.lit(f"WARC/1.1{_END}"),
         line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
         line("WARC-Record-ID", _record_id(F.col("page_id"))),
+        line("WARC-Date", F.date_format("date", "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         line("WARC-Target-URI", F.regexp_replace(F.coalesce("url", F.lit("")), r"[\r\n]", "")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.col("digest"))),
         F.when(revisit, F.concat(line("WARC-Refers-To", _record_id(F.col("refers_to"))), line("WARC-Profile", F.lit(_PROFILE)))).otherwise(""),
@@ -39,12 +40,17 @@ def _header_block() -> Column:
     )
 
 
-def write_archive(pages: DataFrame, path: str, min_bytes: int = MIN_REVISIT_BYTES) -> None:
-    """Store a record per row of ``pages`` (page_id, url, html) in the new folder ``path``."""
+def write_archive(pages: DataFrame, path: str, min_bytes: int = MIN_REVISIT_BYTES, fetched: Column | None = None) -> None:
+    """Store a record per row of ``pages`` (page_id, url, html) in the new folder ``path``.
+
+    ``fetched`` says when a page was captured; without it, or where it is null, the time of writing counts.
+    """
+    now = F.current_timestamp()
+    date = F.to_utc_timestamp(F.coalesce(fetched, now) if fetched is not None else now, F.current_timezone())
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     slim = pages.select(
         F.coalesce("page_id", F.raise_error(F.lit("a page without a page_id can't be archived")).cast("bigint")).alias("page_id"),
-        "url", F.sha2(payload, 256).alias("digest"), F.octet_length(payload).cast("bigint").alias("bytes"))
+        "url", date.alias("date"), F.sha2(payload, 256).alias("digest"), F.octet_length(payload).cast("bigint").alias("bytes"))
     firsts = slim.groupBy("digest").agg(F.min("page_id").alias("first"))
     linked = slim.join(firsts, "digest").withColumn(
         "refers_to", F.when((F.col("bytes") >= min_bytes) & (F.col("page_id") != F.col("first")), F.col("first")))

@@ -1,8 +1,10 @@
 from __future__ import annotations
 
 import hashlib
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from edgepoint.llm.warc import export_warc, read_records, write_archive
 
@@ -27,6 +29,14 @@ def test_round_trip(spark, scratch):
     assert text.count("WARC-Record-ID") == len(PAGES) and text.endswith("\r\n\r\n")
 
 
+def test_records_carry_the_time_of_capture(spark, scratch):
+    pages = spark.createDataFrame([(1, "u", "a", "2026-03-01 12:00:00"), (2, "u", "b", None)], "page_id bigint, url string, html string, at string")
+    write_archive(pages, f"{scratch}/a", fetched=F.to_utc_timestamp(F.to_timestamp("at"), "+02:00"))
+    headers = {r.page_id: r.header for r in read_records(spark, f"{scratch}/a").collect()}
+    assert "\r\nWARC-Date: 2026-03-01T10:00:00Z\r\n" in headers[1]
+    assert re.search(r"\r\nWARC-Date: \d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\r\n", headers[2])
+
+
 def test_damage_fails(spark, scratch):
     pages = spark.createDataFrame(PAGES, "page_id bigint, url string, html string")
     write_archive(pages, f"{scratch}/a")
