@@ -98,6 +98,21 @@ def shard_by_bytes(docs: DataFrame, shards: int = 16) -> DataFrame:
 
 
 def write_shards(docs: DataFrame, placed: DataFrame, path: str) -> None:
-    """Write ``docs`` to ``path``, one folder per shard, by the places that ``shard_by_bytes`` gave."""
-    (docs.join(placed.select("doc_id", "shard", "slot"), "doc_id").repartitionByRange("shard", "slot")
-     .sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path))
+    """Write ``docs`` to ``path``, one folder per shard, by the places that ``shard_by_bytes`` gave.
+
+    Every row is written once, in the order of its slot.  Rows are told apart by id, size
+    and checksum of the text; repeated rows, and those without an id, take the places that
+    such rows have, one each.
+    """
+    text = F.coalesce("text", F.lit(""))
+    key = ["_id", "_size", "_crc", "_copy"]
+    copy = lambda order: F.row_number().over(Window.partitionBy("_id", "_size", "_crc").orderBy(order))
+    places = placed.select(F.col("doc_id").alias("_id"), F.col("size").alias("_size"), F.col("text_crc32").alias("_crc"), "shard", "slot")
+    rows = docs.drop("shard", "slot").withColumns({
+        "_id": F.col("doc_id").cast("bigint"), "_size": (F.octet_length(text) + 1).cast("bigint"), "_crc": F.crc32(text.cast("binary"))})
+    rows, places = rows.withColumn("_copy", copy("text")), places.withColumn("_copy", copy(F.struct("shard", "slot")))
+    same = F.lit(True)
+    for name in key:
+        same = same & rows[name].eqNullSafe(places[name])
+    (rows.join(places, same).select(*[rows[c] for c in docs.columns if c not in ("shard", "slot")], "shard", "slot")
+     .repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path))

@@ -35,3 +35,11 @@ def test_one_text_holds_most_rows(spark):
 def test_written_shards_hold_all_rows(spark, odd_docs, scratch):
     write_shards(odd_docs, shard_by_bytes(odd_docs, 3), f"{scratch}/shards")
     assert spark.read.parquet(f"{scratch}/shards").count() == odd_docs.count()
+
+
+def test_repeated_and_missing_ids_are_written_once(spark, scratch):
+    rows = [(1, "a"), (1, "a"), (1, "b"), (None, "c"), (None, None), (2, "")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    write_shards(docs, shard_by_bytes(docs, 2), f"{scratch}/shards")
+    written = [(r.doc_id, r.text) for r in spark.read.parquet(f"{scratch}/shards").collect()]
+    assert sorted(written, key=str) == sorted(rows, key=str)
