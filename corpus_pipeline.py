@@ -26,16 +26,28 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return short.withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_key``: the id, or a hash of the text for documents without one."""
+    return docs.withColumn("_key", F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64("text")))
+
+
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the least id of every group of near duplicates; documents without an id stay."""
-    others = simhash.near_duplicates(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """The document with the least id of every group of near duplicates, once if its row is repeated.
+
+    Documents without an id take part under a hash of their text.
+    """
+    keyed = _keyed(docs)
+    groups = simhash.near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"))
+    others = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_key")).distinct()
+    kept = keyed.join(others, "_key", "left_anti").withColumn("_text", F.xxhash64("text"))
+    return kept.dropDuplicates(["_key", "_text"]).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    leaks = contamination.contaminated(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """Documents that hold no benchmark item, with or without an id."""
+    keyed = _keyed(docs)
+    leaks = contamination.contaminated(keyed.select(F.col("_key").alias("doc_id"), "text"), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    return keyed.join(leaks.select(F.col("doc_id").alias("_key")).distinct(), "_key", "left_anti").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
