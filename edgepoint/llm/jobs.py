@@ -67,8 +67,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the url of every page is allowed, by the rules or by what its path template is like."""
-    judged = urls.judge_urls(_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES)
+    """Whether the url of every page is allowed, by the rules or by how many pages of its path template look bad."""
+    judged = urls.judge_urls(_table(spark, data_dir, "pages").select("page_id", "url", "html"), URL_RULES, bad=urls.looks_bad())
     return judged.select("page_id", "host", "path", "rule", "verdict", "template", "bad_share")
 
 
