@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgepoint.operators import kmeans as km
+from edgepoint.operators.density import hot_spots
 from edgepoint.session import fresh_dir, held
 from edgepoint.sources import incidents as inc
 from edgepoint.sources import points as pts
@@ -145,6 +146,11 @@ def incident_cluster_profile_job(spark: SparkSession, data_dir: str) -> DataFram
     return run_cluster_profile(read_table(spark, data_dir, "incident_lines"))
 
 
+def incident_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The incidents in places where incidents lie densely, with the spot that each belongs to."""
+    return hot_spots(pts.extract_coordinates(read_table(spark, data_dir, "incident_lines")))
+
+
 def kmeans_seeds(spark: SparkSession, data_dir: str, k: int = DEFAULT_SEED_K, seed: int = km.DEFAULT_SEED) -> DataFrame:
     """The k starting centres picked by seeded digest order."""
     points = coordinate_points(spark, data_dir)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgepoint.operators import followers as fol
-from edgepoint.operators import graph
+from edgepoint.operators import communities, graph
 from edgepoint.operators.sketches import approx_distinct_edges as _approx_edges
 from edgepoint.operators.sketches import approx_distinct_followers as _approx_followers
 from edgepoint.operators.sketches import heavy_hitters
@@ -222,3 +222,8 @@ def audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def mutual_follow_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of accounts connected through mutual follows."""
     return graph.mutual_follow_groups(follow_edges(spark, data_dir))
+
+
+def follow_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The community of every account: accounts that follow each other much more than others."""
+    return communities.follow_communities(follow_edges(spark, data_dir))
