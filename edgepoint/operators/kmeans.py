@@ -73,6 +73,41 @@ def seed_table(points: DataFrame, k: int, id_col: str, feature_cols: list[str],
     return best.select((F.row_number().over(order) - 1).cast("int").alias("cluster"), id_col, *feature_cols)
 
 
+def spread_seeds(points: DataFrame, k: int, id_cols: list[str], feature_cols: list[str],
+                 seed: int = DEFAULT_SEED, rounds: int = 5) -> list[list[float]]:
+    """``k`` starting centres that lie apart, reproducible whatever the partitioning.
+
+    Starting from one point, each round draws about 2k more, a point the likelier the larger its
+    squared distance from those drawn before.  Of these few candidates, weighted by the points
+    nearest to them, the k are chosen that together leave the least error.  Every round reads
+    ``points`` twice, so cache them first.  Raises ValueError when there are fewer than k points.
+    """
+    by_digest = pick_seeds(points, k, id_cols, feature_cols, seed)
+    drawn = by_digest[:1]
+    for turn in range(rounds):
+        error = sum(sse for _, sse, _ in _cluster_sums(points, feature_cols, {0: drawn}).values())
+        if not error:
+            break
+        # The digest of an id serves as its random number.
+        chance = F.pmod(F.xxhash64(F.lit(seed), F.lit(turn), *id_cols), F.lit(1 << 53)) / float(1 << 53)
+        far = assign(points, feature_cols, drawn, keep=list(dict.fromkeys([*id_cols, *feature_cols])))
+        rows = far.where(chance < F.col("distance") * (2 * k / error)).select(*feature_cols).distinct().collect()
+        drawn = drawn + sorted([float(v) for v in r] for r in rows)
+    if len(drawn) < k:
+        return by_digest
+    sums = _cluster_sums(points, feature_cols, {0: drawn})
+    weight = np.array([sums.get((0, c), (0,))[0] for c in range(len(drawn))], float)
+    x = np.asarray(drawn)
+    apart = np.stack([((x - c) ** 2).sum(axis=1) for c in x])
+    left, chosen = np.full(len(x), np.inf), []
+    for _ in range(k):
+        error = np.minimum(apart, left) @ weight
+        error[chosen] = np.inf
+        chosen.append(int(error.argmin()))
+        left = np.minimum(left, apart[chosen[-1]])
+    return [drawn[c] for c in chosen]
+
+
 def _nearest(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(index, squared distance) of the nearest centre per row; ties to the lowest index."""
     d = np.stack([((x - c) ** 2).sum(axis=1) for c in centres])

@@ -151,6 +151,17 @@ def incident_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
     return hot_spots(pts.extract_coordinates(read_table(spark, data_dir, "incident_lines")))
 
 
+def kmeans_spread_starts(spark: SparkSession, data_dir: str, ks: tuple[int, ...] = tuple(SWEEP_KS)) -> DataFrame:
+    """(k, iterations, sse, digest_iterations, digest_sse): fits from starts that lie apart, beside those from digest seeds."""
+    with held(coordinate_points(spark, data_dir)) as points:
+        starts = {k: km.spread_seeds(points, k, ["id"], COORDS) for k in ks}
+        seeds = km.pick_seeds(points, max(ks), ["id"], COORDS)
+        fits = km.fit_all(points, COORDS, {("spread", k): c for k, c in starts.items()} | {("digest", k): seeds[:k] for k in ks})
+        errors = km.score(points, COORDS, fits)
+    rows = [(k, *(v for name in ("spread", "digest") for v in (fits[name, k].iterations, float(errors[name, k])))) for k in ks]
+    return spark.createDataFrame(rows, "k int, iterations int, sse double, digest_iterations int, digest_sse double")
+
+
 def kmeans_seeds(spark: SparkSession, data_dir: str, k: int = DEFAULT_SEED_K, seed: int = km.DEFAULT_SEED) -> DataFrame:
     """The k starting centres picked by seeded digest order."""
     points = coordinate_points(spark, data_dir)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 import pytest
 
+from edgepoint.operators import kmeans as km
 from edgepoint.operators.kmeans import assign, cluster_summary, elbow, fit_all, score, sweep
 
 SQUARES = [(0, 0), (0, 2), (2, 0), (2, 2), (10, 10), (10, 12), (12, 10), (12, 12)]
@@ -85,3 +88,18 @@ def test_elbow_rule():
     assert elbow([(1, 100.0), (2, 20.0), (3, 10.0), (4, 5.0)]) == 2
     assert elbow([(1, 5.0), (2, 4.0)]) == 1
     assert elbow([(1, 3.0), (2, 3.0), (3, 3.0)]) == 1
+
+
+def test_spread_seeds_find_planted_clusters(spark):
+    """Starts that lie apart hit every cluster, where digest seeds share some; partitions don't matter."""
+    draw = random.Random(8)
+    rows = [(c * 100 + i, c % 3 * 50 + draw.random(), c // 3 * 50 + draw.random()) for c in range(6) for i in range(5 if c else 90)]
+    points = spark.createDataFrame(rows, "id bigint, x double, y double")
+    starts = km.spread_seeds(points.repartition(5), 6, ["id"], ["x", "y"])
+    assert starts == km.spread_seeds(points.coalesce(1), 6, ["id"], ["x", "y"])
+    assert {(int(x // 50), int(y // 50)) for x, y in starts} == {(i, j) for i in range(3) for j in range(2)}
+    seeds = km.pick_seeds(points, 6, ["id"], ["x", "y"])
+    errors = km.score(points, ["x", "y"], km.fit_all(points, ["x", "y"], {"spread": starts, "digest": seeds}))
+    assert errors["spread"] <= errors["digest"]
+    same = spark.createDataFrame([(i, 1.0, 1.0) for i in range(4)], "id bigint, x double, y double")
+    assert km.spread_seeds(same, 3, ["id"], ["x", "y"]) == [[1.0, 1.0]] * 3
