@@ -31,7 +31,7 @@ BITS_PER_LINE = 8
 # Sizes of the filter; a corpus beyond the greatest size only sends more lines to the exact step.
 LEAST_BITS, MOST_BITS = 1 << 20, 1 << 30
 BLOCK_BITS = 1 << 17  # part of the filters that is merged at a time
-MOST_BROADCAST_BYTES = 64 << 20  # size of the table of repeated lines, up to which every task gets all of it
+MOST_COMMON = 1000  # fewer lines than this can hold more than one in so many of the rows to be compared
 
 
 def line_key(line: str) -> bytes:
@@ -132,11 +132,14 @@ def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     found = (docs.where("doc_id is not null").select(F.col("doc_id").cast("bigint"), "text")
              .mapInArrow(suspects, "doc_id bigint, key binary, line_hash bigint"))
     found = stored(found, "suspected-lines")
-    first = stored(found.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-                   .where("first < last").select("key", "first"), "repeated-lines")
-    # Sent to all tasks while they are few, so that the holders of a very common line need not meet in one.
-    size = first.agg(F.sum(F.octet_length("key") + 50)).first()[0] or 0
-    return (found.join(F.broadcast(first) if size <= MOST_BROADCAST_BYTES else first, "key").where("doc_id > first")
+    first = stored(found.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count(F.lit(1)).alias("n"))
+                   .where("first < last").select("key", "first", "n"), "repeated-lines")
+    # The few lines that hold a large share of all rows go to every task, so that their holders need not meet in one.
+    total = first.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    is_common = F.col("n") * MOST_COMMON > total
+    common = F.broadcast(first.where(is_common).select("key", "first"))
+    rest = found.join(common, "key", "left_anti").join(first.where(~is_common).select("key", "first"), "key")
+    return (found.join(common, "key").unionByName(rest).where("doc_id > first")
             .groupBy("doc_id").agg(F.collect_set("line_hash").alias("line_hashes")))
 
 
