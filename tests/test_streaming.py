@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import glob
 import os
+import shutil
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from edgepoint.operators import events as ev
+from edgepoint.plans import event_jobs
 from edgepoint.sources.edges import parse_edges
 from edgepoint.sources.tables import read_table
 from edgepoint.streaming import follow_events as fs
 from edgepoint.streaming import follow_lines as fl
 from tests.compare import same_rows
+from tests.conftest import lines_df
 
 
 def split_into_files(df, folder, parts):
@@ -95,3 +99,15 @@ def test_line_ingest_stream(spark, small_dir, scratch):
     fl.run_ingest_stream(spark, source, edges, quarantine, cp, files_per_batch=1)
     got = [tuple(r) for r in fl.read_ingested_edges(spark, edges).collect()]
     assert same_rows(got, [tuple(r) for r in parse_edges(lines).collect()]) is None
+
+
+@pytest.mark.parametrize("job", ["follow_graph_upsert"])
+def test_tables_of_one_or_several_files_are_streamed(spark, scratch, job):
+    tables = {"follow_events": awkward_events(spark), "follow_lines": lines_df(spark, ["1,2 2,3", "x", "3,1", "4,4,"])}
+    for name, rows in tables.items():
+        rows.repartition(3).write.parquet(f"{scratch}/several/{name}.parquet")
+        rows.coalesce(1).write.parquet(f"{scratch}/written/{name}")
+        os.makedirs(f"{scratch}/one", exist_ok=True)
+        shutil.copy(glob.glob(f"{scratch}/written/{name}/part-*")[0], f"{scratch}/one/{name}.parquet")
+    one, several = ([tuple(r) for r in getattr(event_jobs, job)(spark, f"{scratch}/{form}").collect()] for form in ("one", "several"))
+    assert several and same_rows(several, one) is None
