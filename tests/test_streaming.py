@@ -102,7 +102,7 @@ def test_line_ingest_stream(spark, small_dir, scratch):
 
 
 @pytest.mark.parametrize("job", ["follow_graph_upsert", "follow_events_dedupe_stream", "follow_lines_stream_ingest",
-                                 "follower_counts_live"])
+                                 "follower_counts_live", "hourly_follows_stream"])
 def test_tables_of_one_or_several_files_are_streamed(spark, scratch, job):
     tables = {"follow_events": awkward_events(spark), "follow_lines": lines_df(spark, ["1,2 2,3", "x", "3,1", "4,4,"])}
     for name, rows in tables.items():
