@@ -10,7 +10,8 @@ from edgepoint.operators.graph import follow_suggestions
 from edgepoint.operators.pagerank import PageRankGraph
 from edgepoint.operators.triangles import triangles_list
 from edgepoint.plans.follow_graph import follow_edges
-from tests.conftest import edges_df
+from edgepoint.sources.edges import parse_edges
+from tests.conftest import edges_df, lines_df
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 
@@ -45,3 +46,7 @@ def test_pagerank_step_does_not_reshuffle_edges(spark):
     scans = text.count("InMemoryTableScan")
     assert scans >= 1
     graph.release()
+
+
+def test_edges_are_matched_once_per_token(spark):
+    assert plan(parse_edges(lines_df(spark, ["1,2"]))).count("RLIKE") == 1
