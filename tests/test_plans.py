@@ -6,7 +6,7 @@ import contextlib
 import io
 
 from edgepoint.operators.followers import follower_counts, rank_followers
-from edgepoint.operators.graph import follow_suggestions
+from edgepoint.operators.graph import follow_suggestions, mutual_follows
 from edgepoint.operators.pagerank import PageRankGraph
 from edgepoint.operators.triangles import triangles_list
 from edgepoint.plans.follow_graph import follow_edges
@@ -50,3 +50,7 @@ def test_pagerank_step_does_not_reshuffle_edges(spark):
 
 def test_edges_are_matched_once_per_token(spark):
     assert plan(parse_edges(lines_df(spark, ["1,2"]))).count("RLIKE") == 1
+
+
+def test_mutual_follows_shuffle_edges_once(spark):
+    assert plan(mutual_follows(edges_df(spark, [(1, 2), (2, 1)]))).count(") Exchange\n") == 1
