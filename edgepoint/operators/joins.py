@@ -13,21 +13,24 @@ PAIRS_PER_TASK = 5_000_000
 BITS_PER_KEY, MOST_KEY_BITS = 8, 1 << 30
 # Rows of 64 bits that one row of the bitmap table holds.
 _WORDS_PER_ROW = 512
+# Greatest length of a list of path ends, as a power of two.
+_LIST_BITS = 12
 
 
-def paired_join(left: DataFrame, right: DataFrame, key: str, pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
-    """Inner join on ``key`` that splits keys with very many row pairs over several tasks.
+def _key_pairs(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """(key, _l, _pairs): the left rows of every common key, and the row pairs it produces."""
+    return left.groupBy(key).agg(F.count(F.lit(1)).alias("_l")).join(right.groupBy(key).agg(F.count(F.lit(1)).alias("_r")), key).select(
+        key, "_l", (F.col("_l") * F.col("_r")).alias("_pairs"))
 
-    Adaptive execution splits partitions by the bytes they read, not by the pairs they
-    produce.  Here a key with l left and r right rows gets ceil(l * r / budget) salts:
-    its left rows are dealt over the salts by hash and its right rows are copied to each.
-    Both sides are read twice, so pass stored or otherwise cheap frames.
-    """
-    loads = left.groupBy(key).agg(F.count(F.lit(1)).alias("_l")).join(
-        right.groupBy(key).agg(F.count(F.lit(1)).alias("_r")), key)
-    pairs = F.col("_l") * F.col("_r")
-    split = F.least(F.col("_l"), F.ceil(pairs / F.lit(pairs_per_task))).cast("int")
-    heavy = stored(loads.where(pairs > F.lit(pairs_per_task)).select(key, split.alias("_salts")), "heavy-keys")
+
+def _heavy_keys(pairs: DataFrame, key: str, pairs_per_task: int) -> DataFrame:
+    """(key, _salts): the keys with more pairs than a task may produce, and over how many tasks they are split."""
+    split = F.least(F.col("_l"), F.ceil(F.col("_pairs") / F.lit(pairs_per_task))).cast("int")
+    return stored(pairs.where(F.col("_pairs") > F.lit(pairs_per_task)).select(key, split.alias("_salts")), "heavy-keys")
+
+
+def _split_join(left: DataFrame, right: DataFrame, key: str, heavy: DataFrame) -> DataFrame:
+    """Inner join on ``key``, the left rows of heavy keys dealt over salts by hash and their right rows copied to each."""
     if heavy.isEmpty():
         return left.join(right, key)
     salts = F.coalesce(F.col("_salts"), F.lit(1))
@@ -36,6 +39,38 @@ def paired_join(left: DataFrame, right: DataFrame, key: str, pairs_per_task: int
     return dealt.drop("_salts").join(copied.drop("_salts"), [key, "_salt"]).drop("_salt")
 
 
+def paired_join(left: DataFrame, right: DataFrame, key: str, pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
+    """Inner join on ``key`` that splits keys with very many row pairs over several tasks.
+
+    Adaptive execution splits partitions by the bytes they read, not by the pairs they
+    produce.  Here a key with l left and r right rows gets ceil(l * r / budget) salts.
+    Both sides are read twice, so pass stored or otherwise cheap frames.
+    """
+    return _split_join(left, right, key, _heavy_keys(_key_pairs(left, right, key), key, pairs_per_task))
+
+
+def path_ends(edges: DataFrame, pairs_per_task: int = PAIRS_PER_TASK, with_edges: bool = False) -> DataFrame:
+    """(x, z, w): every path x -> y -> z over ``edges`` (src, dst, w), weights multiplied, dealt to tasks by x.
+
+    What y leads to travels to x as lists, which take a fraction of the bytes of single paths.
+    Grouping the result by x, or by x and z, needs no further shuffle.  A task gets about
+    ``pairs_per_task`` paths.  ``with_edges`` adds every edge as a row with w = 0.  Pass a stored frame.
+    """
+    first = edges.select(F.col("src").alias("x"), F.col("dst").alias("y"), F.col("w").alias("_w"))
+    second = edges.select(F.col("src").alias("y"), F.col("dst").alias("z"), "w")
+    pairs = stored(_key_pairs(first, second, "y"), "path-counts")
+    tasks = -(-(pairs.agg(F.coalesce(F.sum("_pairs"), F.lit(0))).first()[0]) // pairs_per_task)
+    # Lists are cut at every so many rows, so that none is long.
+    place = F.shiftright(F.monotonically_increasing_id(), _LIST_BITS)
+    lists = (second.repartition("y").sortWithinPartitions("y").withColumn("_list", place).groupBy("y", "_list")
+             .agg(F.collect_list("z").alias("z"), F.collect_list("w").alias("w")).drop("_list"))
+    ends = _split_join(first, lists, "y", _heavy_keys(pairs, "y", pairs_per_task)).select("x", "_w", "z", "w")
+    if with_edges:
+        ends = ends.unionAll(lists.select("y", F.lit(0).cast("bigint"), "z", "w"))
+    return (ends.repartition(max(int(tasks), 1), "x").select("x", "_w", F.inline(F.arrays_zip("z", "w")))
+            .select("x", "z", (F.col("_w") * F.col("w")).alias("w")))
+
+
 def may_match(rows: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
     """``rows`` without most of those that find no partner when joined to ``keys`` on the columns ``on``.
 

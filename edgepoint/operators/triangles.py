@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgepoint.operators.graph import edge_weights, simple_edges
-from edgepoint.operators.joins import PAIRS_PER_TASK, may_match, paired_join
+from edgepoint.operators.joins import PAIRS_PER_TASK, may_match, paired_join, path_ends
 from edgepoint.session import joined_in_place, stored
 
 
@@ -287,11 +287,7 @@ def two_hop_walk_counts(edges: DataFrame, walks_per_task: int = PAIRS_PER_TASK)
 
     Repeated edges multiply.  Pairs are joined with their repeat counts, so repeats cost no rows.
     """
-    weights = _stored_weights(edges)
-    first = weights.select(F.col("src").alias("x"), F.col("dst").alias("y"), F.col("w").alias("w_xy"))
-    second = weights.select(F.col("src").alias("y"), F.col("dst").alias("z"), F.col("w").alias("w_yz"))
-    walks = paired_join(first, second, "y", walks_per_task)
-    return walks.groupBy("x", "z").agg(F.sum(F.col("w_xy") * F.col("w_yz")).alias("walks"))
+    return path_ends(_stored_weights(edges), walks_per_task).groupBy("x", "z").agg(F.sum("w").alias("walks"))
 
 
 def rotation_triangles(paths: DataFrame) -> DataFrame:

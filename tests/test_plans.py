@@ -5,8 +5,11 @@ from __future__ import annotations
 import contextlib
 import io
 
+from pyspark.sql import functions as F
+
 from edgepoint.operators.followers import follower_counts, rank_followers
 from edgepoint.operators.graph import follow_suggestions, mutual_follows
+from edgepoint.operators.joins import path_ends
 from edgepoint.operators.pagerank import PageRankGraph
 from edgepoint.operators.triangles import triangles_list
 from edgepoint.plans.follow_graph import follow_edges
@@ -54,3 +57,10 @@ def test_edges_are_matched_once_per_token(spark):
 
 def test_mutual_follows_shuffle_edges_once(spark):
     assert plan(mutual_follows(edges_df(spark, [(1, 2), (2, 1)]))).count(") Exchange\n") == 1
+
+
+def test_two_hop_paths_are_shuffled_as_lists(spark):
+    """What travels to the start of the paths holds lists, and no later step shuffles single paths."""
+    text = plan(path_ends(edges_df(spark, [(1, 2), (2, 3)]).withColumn("w", F.lit(1).cast("bigint"))).groupBy("x", "z").count())
+    assert text.index("REPARTITION_BY_NUM") > text.rindex("collect_list") and "Generate" in text
+    assert text.rindex(") Exchange\n") < text.rindex(") Generate\n")
