@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from edgepoint.operators.graph import edge_weights, simple_edges
 from edgepoint.operators.joins import PAIRS_PER_TASK, may_match, paired_join, path_ends
-from edgepoint.session import joined_in_place, stored
+from edgepoint.session import TASK_ROWS, bounded_tasks, joined_in_place, stored
 
 
 def node_order(support: DataFrame) -> DataFrame:
@@ -109,12 +109,26 @@ def least_first(cycles: DataFrame) -> DataFrame:
     )
 
 
-def triangles_list(edges: DataFrame, all_rotations: bool = False) -> DataFrame:
+def stored_cycles(edges: DataFrame, task_rows: int) -> DataFrame:
+    """(x, y, z): the distinct directed 3-cycles of ``edges``, stored.
+
+    Edges are stored as they come, since their number says over how many tasks the rest is dealt.
+    """
+    spark = edges.sparkSession
+    rows = stored(edges.select("src", "dst"), "edge-rows")
+    with bounded_tasks(spark, rows.count(), task_rows):
+        # Dealt out before repeats are dropped, as a task that reads many edges would hold them all.
+        pairs = simple_edges(rows.repartition("src", "dst"))
+        weights = stored(pairs.withColumn("w", F.lit(1).cast("bigint")), "edge-weights")
+        return stored(directed_cycles(weights).select("x", "y", "z"), "cycles")
+
+
+def triangles_list(edges: DataFrame, all_rotations: bool = False, task_rows: int = TASK_ROWS) -> DataFrame:
     """Every distinct directed 3-cycle once as (x, y, z) with x the least id.
 
     With ``all_rotations`` each cycle also yields (y, z, x) and (z, x, y).
     """
-    listed = least_first(directed_cycles(_stored_weights(simple_edges(edges))))
+    listed = least_first(stored_cycles(edges, task_rows))
     if not all_rotations:
         return listed
     return listed.select(F.inline(F.array(
