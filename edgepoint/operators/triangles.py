@@ -138,11 +138,10 @@ def triangles_list(edges: DataFrame, all_rotations: bool = False, task_rows: int
     )))
 
 
-def triangles_per_account(edges: DataFrame) -> DataFrame:
+def triangles_per_account(edges: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
     """(user_id, triangles): distinct directed 3-cycles each id lies on."""
-    cycles = directed_cycles(_stored_weights(simple_edges(edges)))
     return (
-        cycles.select(F.explode(F.array("x", "y", "z")).alias("user_id"))
+        stored_cycles(edges, task_rows).select(F.explode(F.array("x", "y", "z")).alias("user_id"))
         .groupBy("user_id")
         .agg(F.count(F.lit(1)).alias("triangles"))
     )

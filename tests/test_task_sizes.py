@@ -24,3 +24,11 @@ def test_triangles_are_listed_in_tasks_of_bounded_size(spark, monkeypatch):
     listed = triangles.triangles_list(edges_df(spark, THREES), task_rows=5)
     assert noted == [18] and spark.conf.get(TASKS) == before
     assert sorted(tuple(r) for r in listed.collect()) == [(3 * t, 3 * t + 1, 3 * t + 2) for t in range(30)]
+
+
+def test_triangles_of_accounts_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
+    noted, before = [], spark.conf.get(TASKS)
+    monkeypatch.setattr(triangles, "directed_cycles", _noting_tasks(spark, noted, triangles.directed_cycles))
+    counted = triangles.triangles_per_account(edges_df(spark, THREES), task_rows=5)
+    assert noted == [18] and spark.conf.get(TASKS) == before
+    assert sorted(tuple(r) for r in counted.collect()) == [(i, 1) for i in range(90)]
