@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from edgepoint.operators import triangles
+from edgepoint.operators import graph, triangles
 from tests.conftest import edges_df
 
 TASKS = "spark.sql.shuffle.partitions"
@@ -32,3 +32,12 @@ def test_triangles_of_accounts_are_counted_in_tasks_of_bounded_size(spark, monke
     counted = triangles.triangles_per_account(edges_df(spark, THREES), task_rows=5)
     assert noted == [18] and spark.conf.get(TASKS) == before
     assert sorted(tuple(r) for r in counted.collect()) == [(i, 1) for i in range(90)]
+
+
+def test_overlaps_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
+    noted, before = [], spark.conf.get(TASKS)
+    monkeypatch.setattr(graph, "paired_join", _noting_tasks(spark, noted, graph.paired_join))
+    # Ten accounts follow the same ten others: 45 pairs each.
+    found = graph.audience_overlap(edges_df(spark, [(a, 100 + b) for a in range(10) for b in range(10)]), top=3, pairs_per_task=25)
+    assert noted == [18] and spark.conf.get(TASKS) == before
+    assert {(r.shared, r.overlap) for r in found.collect()} == {(10, 1.0)} and found.count() == 30
