@@ -91,9 +91,11 @@ def may_match(rows: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
     size = min(max(1 << (BITS_PER_KEY * keys.count()).bit_length(), 64 * _WORDS_PER_ROW), MOST_KEY_BITS)
     bit = F.pmod(F.xxhash64(*on), F.lit(size))
     place = [F.floor(F.col("_bit") / (64 * _WORDS_PER_ROW)).alias("_row"), (F.shiftright("_bit", 6) % _WORDS_PER_ROW).cast("int").alias("_word")]
-    words = (keys.select(bit.alias("_bit")).groupBy(*place).agg(F.bit_or(F.expr("shiftleft(1L, cast(_bit & 63 as int))")).alias("_bits")))
-    held = F.map_from_entries(F.collect_list(F.struct("_word", "_bits")))
-    bitmap = words.groupBy("_row").agg(held.alias("_held")).select("_row", F.transform(
-        F.sequence(F.lit(0), F.lit(_WORDS_PER_ROW - 1)), lambda i: F.coalesce(F.try_element_at("_held", i), F.lit(0))).alias("_words"))
+    # Words without a key are added as zeros, so that sorting a row's words puts each in its place.
+    none = rows.sparkSession.range(size // 64).select(
+        F.floor(F.col("id") / _WORDS_PER_ROW).alias("_row"), (F.col("id") % _WORDS_PER_ROW).cast("int").alias("_word"), F.lit(0).cast("bigint").alias("_bits"))
+    held = keys.select(bit.alias("_bit")).select(*place, F.expr("shiftleft(1L, cast(_bit & 63 as int))").alias("_bits"))
+    words = held.unionAll(none).groupBy("_row", "_word").agg(F.bit_or("_bits").alias("_bits"))
+    bitmap = words.groupBy("_row").agg(F.sort_array(F.collect_list(F.struct("_word", "_bits")))["_bits"].alias("_words"))
     found = rows.withColumn("_bit", bit).withColumns({"_row": place[0], "_word": place[1]}).join(F.broadcast(bitmap), "_row")
     return found.where(F.expr("getbit(_words[_word], cast(_bit & 63 as int)) = 1")).select(*rows.columns)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from edgepoint.operators import graph, triangles
+from edgepoint.operators.joins import may_match
 from tests.conftest import edges_df
 
 TASKS = "spark.sql.shuffle.partitions"
@@ -41,3 +42,10 @@ def test_overlaps_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
     found = graph.audience_overlap(edges_df(spark, [(a, 100 + b) for a in range(10) for b in range(10)]), top=3, pairs_per_task=25)
     assert noted == [18] and spark.conf.get(TASKS) == before
     assert {(r.shared, r.overlap) for r in found.collect()} == {(10, 1.0)} and found.count() == 30
+
+
+def test_the_bitmap_of_keys_is_built_without_searching_maps(spark):
+    keys = spark.range(0, 300_000, 3).toDF("k")
+    found = may_match(spark.range(300_000).toDF("k"), keys, ["k"])
+    assert "map_from_entries" not in found._jdf.queryExecution().toString()
+    assert found.join(keys, "k").count() == 100_000 and found.count() < 140_000
