@@ -114,3 +114,27 @@ def test_a_source_that_follows_everyone_is_spread_over_all_tasks(spark):
     ranks = graph.step(graph.step(graph.uniform()))
     assert ranks.agg(F.sum("rank")).first()[0] == pytest.approx(1.0)
     graph.release()
+
+
+def test_converging_steps_send_bare_numbers(spark):
+    from pyspark.sql import functions as F
+
+    from edgepoint.operators.rank_blocks import OWN, RankBlocks
+    from edgepoint.session import planned_once
+
+    edges = spark.range(40_000).selectExpr("id % 1000 * 1000003 src", "id * 7919 % 20000 * 1000003 dst")
+    with planned_once(spark):
+        blocks = RankBlocks(edges, 40_000)
+        sent = blocks._exchange(None, 0.85, last_change=0.01).where(F.col("other") != OWN)
+        n, size = sent.agg(F.count("*"), F.sum(F.length("values"))).first()
+        blocks.blocks.unpersist()
+    assert n <= blocks.parts ** 2 and 0 < size <= 4 * 40_000
+
+
+def test_blocks_and_joins_converge_alike(spark):
+    e = edges_df(spark, [(i, i * j % 50) for i in range(40) for j in (1, 3, 7)] + [(5, 5), (5, 6), (5, 6), (-4, 1), (10**18, 3)])
+    blocks, joins, small = (pagerank_until_converged(e, 0.02, part_edges=n) for n in (1000, 1, 20))
+    assert ranks(blocks) == pytest.approx(ranks(joins), rel=1e-7)
+    assert ranks(small) == pytest.approx(ranks(joins), rel=1e-7)
+    assert blocks.first().steps == joins.first().steps
+    assert pagerank_until_converged(e, 0.02, max_iter=1).first().steps == 1
