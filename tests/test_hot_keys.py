@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 
 from edgepoint.operators.graph import audience_overlap, follow_suggestions, mutual_follow_groups
+from edgepoint.session import stored
 from edgepoint.operators.joins import paired_join
 from edgepoint.operators.triangles import two_hop_paths, two_hop_walk_counts
 from tests.conftest import edges_df
@@ -57,3 +58,20 @@ def test_mutual_follow_groups(spark):
     assert sorted(tuple(r) for r in mutual_follow_groups(edges_df(spark, edges)).collect()) == [
         (1, 1, 4), (2, 1, 4), (3, 1, 4), (7, 7, 2), (8, 7, 2), (9, 1, 4)]
     assert mutual_follow_groups(edges_df(spark, [(1, 2)])).count() == 0
+
+
+def test_links_within_groups_leave_early(spark, monkeypatch):
+    from edgepoint.operators import components
+
+    sizes = []
+
+    def counted(df, name):
+        table = stored(df, name)
+        sizes.extend([table.count()] if name == "links" else [])
+        return table
+
+    monkeypatch.setattr(components, "stored", counted)
+    links = spark.range(3000).selectExpr("id * 7 % 3000 a", "(id + 1) * 7 % 3000 b").where("b != 0").union(spark.sql("select 5001L, 5000L"))
+    found = components.connected_components(links)
+    assert {(r.component, r["count"]) for r in found.groupBy("component").count().collect()} == {(0, 3000), (5000, 2)}
+    assert sizes[0] == 3000 and sizes[-1] == 0 and sum(sizes) < 5 * sizes[0]
