@@ -8,7 +8,7 @@ part adds what arrives to its nodes.
 Only changes are sent: with d the damping, N the number of nodes and D the change on nodes
 without out-edges, ``change'(v) = d * (sum over edge rows u -> v of change(u)/out_rows(u) + D/N)``.
 Changes shrink from step to step.  Once they are small, rounding them to 32 bits keeps ranks
-within about 1e-8 of what exact steps give.
+within about 1e-7 of what exact steps give.
 """
 
 from __future__ import annotations
